@@ -36,6 +36,11 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, int):
         return v
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, dt.datetime):
