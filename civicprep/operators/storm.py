@@ -116,12 +116,12 @@ def point_location(feature):
     return F.when(is_point & x.isNotNull() & y.isNotNull(), wkb.point_wkb_udf(x, y))
 
 
-def typed_points(items: DataFrame) -> DataFrame:
+def typed_points(items: DataFrame, keep=()) -> DataFrame:
     """One typed row per damage point; properties are read by their cleaned keys."""
     cols = [F.col("item_number"), point_location(F.col("feature")).alias("location")]
     for name, key, kind in TYPED_PROPERTIES:
         cols.append(_typed(F.try_element_at("properties", F.lit(key)), kind).alias(name))
-    cols += [F.col("properties"), F.col("markup_ok")]
+    cols += [F.col("properties"), F.col("markup_ok")] + [F.col(c) for c in keep]
     return items.select(*cols)
 
 
