@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicprep.operators import documents, search
+from civicprep.operators import documents, pdf_tables, search
 from civicprep.sources.tables import read_table, save_table
 
 # Sample questions over the site clean-up reports; callers pass their own.
@@ -51,6 +51,39 @@ def chunk_search(spark: SparkSession, data_dir: str, questions=DEFAULT_QUESTIONS
     return search.search(index, search.questions_frame(spark, list(questions), file_name), embedder, k)
 
 
+def _tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None):
+    words = documents.page_range(read_table(spark, data_dir, "pdf_words"), pages)
+    tables, skipped = pdf_tables.find_tables(pdf_tables.grid_cells(words))
+    return words, tables, skipped
+
+
+def report_page_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502),
+                       out_dir: str | None = None) -> DataFrame:
+    """Tables found from word alignment on the selected pages, as long cells, written by file."""
+    _, tables, _ = _tables(spark, data_dir, pages)
+    return save_table(tables, "report_page_tables", out_dir)
+
+
+def report_table_headers(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502)) -> DataFrame:
+    """Cleaned, unique column names per table from its merged header lines."""
+    _, tables, _ = _tables(spark, data_dir, pages)
+    return pdf_tables.headers(tables)
+
+
+def report_stitched_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502)) -> DataFrame:
+    """Data cells of tables continued over consecutive pages with equal headers, numbered as one table."""
+    _, tables, _ = _tables(spark, data_dir, pages)
+    return pdf_tables.stitched(tables, pdf_tables.headers(tables).checkpoint(eager=True))
+
+
+def report_extraction_errors(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502),
+                             out_dir: str | None = None) -> DataFrame:
+    """Pages and tables whose extraction failed, with the reason; the rest carry on."""
+    words, tables, skipped = _tables(spark, data_dir, pages)
+    errors = pdf_tables.extraction_errors(words, tables, skipped, pdf_tables.headers(tables))
+    return save_table(errors, "report_extraction_errors", out_dir)
+
+
 REPORT_PAGE_WORDS_SQL = """
 SELECT file, page, COUNT(text) AS n_words, coalesce(SUM(length(text)), 0)::BIGINT AS n_chars
 FROM pdf_words WHERE page >= 262 AND page < 502 GROUP BY file, page"""
