@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.operators import storm
+from civicprep.operators import scoring, storm
 from civicprep.sources.tables import read_table, save_table
 
 
@@ -48,3 +48,14 @@ def storm_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return storm.event_summary(storm_points(spark, data_dir))
+
+
+def damage_severity_scores(spark: SparkSession, data_dir: str, model: scoring.Model = scoring.degree_scale_model,
+                           out_dir: str | None = None) -> DataFrame:
+    """Severity from 0 to 1 per distinct damage description, one model call per distinct prompt.
+
+    Replies are written as a table right after the calls, so later reads never
+    call the model again.
+    """
+    groups = storm.description_groups(storm_points(spark, data_dir))
+    return save_table(scoring.score(groups, model), "damage_severity_scores", out_dir)

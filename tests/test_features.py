@@ -95,3 +95,11 @@ def test_quantiles_are_own_values_and_close(spark, sf001):
             hi = n - 1 - vals[::-1].index(v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_zip_lookup_matches_sql(spark, request, which, out_dir):
+    data_dir = request.getfixturevalue(which)
+    out = fj.eligible_zip_lookup(spark, data_dir, out_dir=out_dir)
+    assert out.count() == 21
+    assert_same_rows(out, data_dir, fj.ELIGIBLE_ZIP_LOOKUP_SQL)

@@ -124,3 +124,32 @@ def test_typed_points_and_summaries(spark, sf001, out_dir):
     assert groups == len(rows)
     ratings = stj.storm_rating_summary(spark, sf001).agg(F.sum("n_items")).collect()[0][0]
     assert ratings == len(rows)
+
+
+def test_one_model_call_per_distinct_prompt(spark, sf001, out_dir):
+    import json
+    import os
+    import uuid
+
+    log_dir = os.path.join(out_dir, "calls")
+    os.makedirs(log_dir)
+
+    def model(prompts):
+        # the model runs in worker processes: each call batch is logged to its own file
+        with open(os.path.join(log_dir, uuid.uuid4().hex), "w") as fh:
+            json.dump(prompts, fh)
+        # made-up replies for the test: one wordy, one out of range, the rest numbers
+        return ["about 0.5" if i == 0 else "7" if i == 1 else "0.25" for i in range(len(prompts))]
+
+    out = stj.damage_severity_scores(spark, sf001, model=model, out_dir=out_dir).collect()
+    calls = [p for f in os.listdir(log_dir) for p in json.load(open(os.path.join(log_dir, f)))]
+    groups = stj.damage_description_groups(spark, sf001).count()
+    assert len(out) == groups
+    assert len(calls) == len(set(calls)) == len({r.prompt for r in out})
+    for r in out:
+        if r.reply.strip() == "0.25":
+            assert float(r.damage_estimate) == 0.25
+        else:
+            assert r.damage_estimate is None
+    default = stj.damage_severity_scores(spark, sf001, out_dir=out_dir).collect()
+    assert all(r.damage_estimate is None or 0 <= float(r.damage_estimate) <= 1 for r in default)
