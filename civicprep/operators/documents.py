@@ -109,7 +109,10 @@ def chunks(texts: DataFrame, folder: str | None = "site_reports/", size: int = 1
     """Overlapping chunks of each text under ``folder``, numbered and hashed."""
     t = texts if folder is None else texts.filter(F.col("file_name").startswith(folder))
     c = t.select("file_name", chunk_udf(size, overlap)(F.col("text")).alias("chunks"))
-    c = c.select("file_name", F.posexplode("chunks").alias("chunk_index", "chunk_text"))
+    # the outer generator keeps the optimizer from adding a size filter below it, which would
+    # run the chunking UDF a second time; the null row it gives an empty text is dropped here
+    c = c.select("file_name", F.posexplode_outer("chunks").alias("chunk_index", "chunk_text"))
+    c = c.filter(F.col("chunk_index").isNotNull())
     return c.select(
         "file_name", F.col("chunk_index").cast("int").alias("chunk_index"), "chunk_text",
         F.sha2(F.col("chunk_text"), 256).alias("chunk_id"),

@@ -41,10 +41,12 @@ def last_path_segment(url: pd.Series) -> pd.Series:
 
 def anchors(pages: DataFrame) -> DataFrame:
     """Every ``<a>`` element with an ``href`` attribute: page, position, raw href and text."""
+    # the outer generator keeps the optimizer from adding a size filter that would scan
+    # every page's HTML a second time; the null row of a page without anchors is dropped
     a = pages.select(
         F.col("url").alias("page_url"),
-        F.posexplode(F.regexp_extract_all("html", F.lit(ANCHOR_RE), 0)).alias("pos", "anchor"),
-    )
+        F.posexplode_outer(F.regexp_extract_all("html", F.lit(ANCHOR_RE), 0)).alias("pos", "anchor"),
+    ).filter(F.col("pos").isNotNull())
     attrs = F.regexp_extract("anchor", OPEN_TAG_RE, 1)
     href = F.coalesce(
         *[F.when(F.regexp_extract(attrs, HREF_RE, i) != "", F.regexp_extract(attrs, HREF_RE, i)) for i in (1, 2, 3)],

@@ -10,11 +10,11 @@ starting at most one word per line, on at least ``min_col_share`` of the
 page's lines. A table is a run of consecutive rows with cells
 in two or more columns; runs under ``min_rows`` rows are skipped and reported.
 
-Every step is a window or aggregate partitioned by page, so the work spreads
-over pages and no page needs more than its own words. Intermediate results
-that several later steps read are checkpointed to the shared checkpoint
-folder, which cuts the plan (and any recomputation after a lost executor)
-at that point.
+Words are shuffled once, into pages; every later step up to the tables is a
+window or aggregate whose key starts with ``(file, page)``, so it reuses that
+partitioning and never moves the words again. No page needs more than its own
+words. Jobs that read the tables several times materialise them once (see
+``civicprep.plans.report_jobs``).
 """
 
 from __future__ import annotations
@@ -33,94 +33,103 @@ NAME_LIMIT = 80
 
 
 def word_rows(words: DataFrame, tolerance: float = LINE_TOLERANCE) -> DataFrame:
-    """One row per word with its page line and that line's row number."""
-    lines = page_lines(words, tolerance).select("file", "page", F.posexplode("lines").alias("line", "ws"))
-    lines = lines.withColumn("line_top", F.array_min(F.transform("ws", lambda w: w["top"])))
-    page = Window.partitionBy("file", "page").orderBy("line")
-    lines = lines.withColumn("gap", F.col("line_top") - F.lag("line_top").over(page))
-    pitch = lines.groupBy("file", "page").agg(
-        F.percentile_approx("gap", 0.5).alias("pitch"), F.min("line_top").alias("first_top")
-    )
-    lines = lines.join(pitch, ["file", "page"]).withColumn(
-        "row",
-        F.when(F.col("pitch") > 0, F.round((F.col("line_top") - F.col("first_top")) / F.col("pitch")))
-        .otherwise(F.col("line")).cast("int"),
-    )
-    out = lines.select("file", "page", "line", "row", F.explode("ws").alias("w")).select(
-        "file", "page", "line", "row", "w.x0", "w.x1", "w.top", "w.text"
-    )
-    # read several times below: materialise once in the checkpoint folder
-    return out.checkpoint(eager=True)
-
-
-def columns(wr: DataFrame, snap: float = SNAP, min_col_lines: int = MIN_COL_LINES,
-            min_col_share: float = MIN_COL_SHARE) -> DataFrame:
-    """Column clusters per page: ``(file, page, cluster, col, x_min, x_max)`` for kept clusters."""
-    xs = wr.select("file", "page", "x0", "line")
-    order = Window.partitionBy("file", "page").orderBy("x0")
-    dx = xs.select("file", "page", "x0").distinct()
-    dx = dx.withColumn("new", F.when((F.col("x0") - F.lag("x0").over(order)) > snap, 1).otherwise(0))
-    dx = dx.withColumn("cluster", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    members = xs.join(dx.select("file", "page", "x0", "cluster"), ["file", "page", "x0"])
-    clusters = members.groupBy("file", "page", "cluster").agg(
-        F.count_distinct("line").alias("n_lines"), F.count(F.lit(1)).alias("n_words"),
-        F.min("x0").alias("x_min"), F.max("x0").alias("x_max"),
+    """One row per word with its page line, that line's row number and the page's line count.
+
+    Lines are built per page (one row per page); the line pitch, taken as the
+    median gap between consecutive line tops, and each line's row number are
+    computed inside that row. The only shuffle is the one grouping words into
+    pages, and the result stays partitioned by ``(file, page)``.
+    """
+    p = page_lines(words, tolerance)
+    p = p.withColumn("tops", F.transform("lines", lambda ln: F.array_min(F.transform(ln, lambda w: w["top"]))))
+    n = F.size("tops")
+    gaps = F.array_sort(F.zip_with(F.slice("tops", 2, n - 1), F.slice("tops", 1, n - 1), lambda a, b: a - b))
+    p = p.withColumn("gaps", gaps)
+    # the median as an exact lower median: the smallest gap with at least half of the gaps at or below it
+    pitch = F.get(F.col("gaps"), F.ceil(F.size("gaps") / 2).cast("int") - 1)
+    # pages and lines are never empty, so the outer generators give the same rows; unlike the
+    # plain ones they do not make the optimizer add a size filter that re-evaluates the
+    # whole line-building expression below the generator
+    lines = p.select(
+        "file", "page", "n_lines", pitch.alias("pitch"), F.array_min("tops").alias("first_top"),
+        F.posexplode_outer("lines").alias("line", "ws"),
+    )
+    line_top = F.array_min(F.transform("ws", lambda w: w["top"]))
+    row = (
+        F.when(F.col("pitch") > 0, F.round((line_top - F.col("first_top")) / F.col("pitch")))
+        .otherwise(F.col("line")).cast("int")
+    )
+    out = lines.select("file", "page", "n_lines", "line", row.alias("row"), F.explode_outer("ws").alias("w"))
+    return out.select("file", "page", "n_lines", "line", "row", "w.x0", "w.x1", "w.top", "w.text")
+
+
+def column_words(wr: DataFrame, snap: float = SNAP, min_col_lines: int = MIN_COL_LINES,
+                 min_col_share: float = MIN_COL_SHARE) -> DataFrame:
+    """Words that start a grid column, each with its column number ``col`` on the page.
+
+    Word left edges are sorted per page and split into clusters wherever the
+    gap exceeds ``snap``. Cluster statistics are window aggregates over
+    ``(file, page, cluster)``, which the page partitioning of ``wr`` already
+    satisfies, so nothing is shuffled again.
+    """
+    page = Window.partitionBy("file", "page")
+    by_x = page.orderBy("x0")
+    c = wr.withColumn("new", F.when((F.col("x0") - F.lag("x0").over(by_x)) > snap, 1).otherwise(0))
+    c = c.withColumn("cluster", F.sum("new").over(by_x.rowsBetween(Window.unboundedPreceding, 0)))
+    cluster = Window.partitionBy("file", "page", "cluster")
+    c = c.select(
+        "*",
+        F.size(F.collect_set("line").over(cluster)).alias("col_lines"),
+        F.count(F.lit(1)).over(cluster).alias("col_words"),
+        F.min("x0").over(cluster).alias("x_min"),
+        F.max("x0").over(cluster).alias("x_max"),
     )
-    page_lines_n = xs.groupBy("file", "page").agg(F.count_distinct("line").alias("page_lines"))
-    clusters = clusters.join(page_lines_n, ["file", "page"])
     # a column starts at most one word per line, is only as wide as the jitter and
     # covers a good share of the page's lines; running prose, whose word starts
     # fall anywhere, yields no such clusters besides its left margin
-    clusters = clusters.filter(
-        (F.col("n_lines") >= min_col_lines) & (F.col("n_words") == F.col("n_lines"))
+    kept = c.filter(
+        (F.col("col_lines") >= min_col_lines) & (F.col("col_words") == F.col("col_lines"))
         & ((F.col("x_max") - F.col("x_min")) <= 3 * snap)
-        & (F.col("n_lines") >= min_col_share * F.col("page_lines"))
-    )
-    rank = Window.partitionBy("file", "page").orderBy("x_min")
-    clusters = clusters.withColumn("col", (F.row_number().over(rank) - 1).cast("int"))
-    return dx.select("file", "page", "x0", "cluster").join(
-        clusters.select("file", "page", "cluster", "col"), ["file", "page", "cluster"]
+        & (F.col("col_lines") >= min_col_share * F.col("n_lines"))
     )
+    col = (F.dense_rank().over(page.orderBy("x_min")) - 1).cast("int")
+    return kept.select("file", "page", "line", "row", "x0", "text", col.alias("col"))
 
 
 def grid_cells(words: DataFrame, snap: float = SNAP, min_col_lines: int = MIN_COL_LINES) -> DataFrame:
-    """Cells of every page grid: ``(file, page, row, col, value)``; words outside columns are left out."""
-    wr = word_rows(words)
-    cols = columns(wr, snap, min_col_lines)
-    placed = wr.join(cols, ["file", "page", "x0"])
-    cells = placed.groupBy("file", "page", "row", "col").agg(
+    """Cells of every page grid: ``(file, page, row, col, value)``; words outside columns are left out.
+
+    A cell joins its words in ``x0`` then text order. The grouping key starts
+    with ``(file, page)``, so the aggregation reuses the page partitioning.
+    """
+    placed = column_words(word_rows(words), snap, min_col_lines)
+    return placed.groupBy("file", "page", "row", "col").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("x0", "text"))), lambda s: s["text"]), " ")
         .alias("value")
     )
-    return cells.checkpoint(eager=True)
 
 
 def find_tables(cells: DataFrame, min_rows: int = MIN_ROWS) -> tuple[DataFrame, DataFrame]:
     """Tables as long cells, and the runs skipped for having too few rows.
 
-    A run continues while consecutive multi-column rows are adjacent (a gap of
-    at most one blank row inside a table is allowed).
+    A table is a run of rows holding cells in two or more columns; a run
+    continues while such rows are adjacent (a gap of at most one blank row
+    inside a table is allowed). Everything is a window over keys starting with
+    ``(file, page)``, so it runs where the cells already are.
     """
-    rows = cells.groupBy("file", "page", "row").agg(F.count_distinct("col").alias("n_cols")).filter("n_cols >= 2")
+    c = cells.withColumn("n_cols", F.count(F.lit(1)).over(Window.partitionBy("file", "page", "row")))
+    c = c.filter(F.col("n_cols") >= 2)
     page = Window.partitionBy("file", "page").orderBy("row")
-    rows = rows.withColumn("brk", F.when((F.col("row") - F.lag("row").over(page)) <= 2, 0).otherwise(1))
-    rows = rows.withColumn("run", F.sum("brk").over(page.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = rows.groupBy("file", "page", "run").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("row").alias("first_row"), F.max("row").alias("last_row")
-    )
-    kept = runs.filter(F.col("n_rows") >= min_rows)
-    kept = kept.withColumn("table_index", (F.row_number().over(Window.partitionBy("file", "page").orderBy("run")) - 1).cast("int"))
-    skipped = runs.filter(F.col("n_rows") < min_rows).select("file", "page", "run", "n_rows")
-    t = cells.join(kept, ["file", "page"]).filter(F.col("row").between(F.col("first_row"), F.col("last_row")))
-    t = t.join(rows.select("file", "page", "row"), ["file", "page", "row"], "left_semi")
-    r = Window.partitionBy("file", "page", "table_index").orderBy("row")
-    dense = t.select("file", "page", "table_index", "row").distinct().withColumn(
-        "table_row", (F.dense_rank().over(r) - 1).cast("int")
-    )
-    out = t.join(dense, ["file", "page", "table_index", "row"]).select(
-        "file", "page", "table_index", F.col("table_row").alias("row"), "col", "value"
-    )
-    return out.checkpoint(eager=True), skipped.checkpoint(eager=True)
+    # cells of one row are adjacent in row order, so only a row's first cell can open a run
+    c = c.withColumn("brk", F.when((F.col("row") - F.lag("row").over(page)) <= 2, 0).otherwise(1))
+    c = c.withColumn("run", F.sum("brk").over(page.rowsBetween(Window.unboundedPreceding, 0)))
+    c = c.withColumn("n_rows", F.size(F.collect_set("row").over(Window.partitionBy("file", "page", "run"))))
+    kept = c.filter(F.col("n_rows") >= min_rows)
+    kept = kept.withColumn("table_index", (F.dense_rank().over(Window.partitionBy("file", "page").orderBy("run")) - 1).cast("int"))
+    table_row = (F.dense_rank().over(Window.partitionBy("file", "page", "table_index").orderBy("row")) - 1).cast("int")
+    tables = kept.select("file", "page", "table_index", table_row.alias("row"), "col", "value")
+    skipped = c.filter(F.col("n_rows") < min_rows).select("file", "page", "run", F.col("n_rows").cast("bigint")).distinct()
+    return tables, skipped
 
 
 def headers(tables: DataFrame, scan: int = HEADER_SCAN, limit: int = NAME_LIMIT) -> DataFrame:

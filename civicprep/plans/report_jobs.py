@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicprep.operators import documents, pdf_tables, search
-from civicprep.sources.tables import read_table, save_table
+from civicprep.sources.tables import materialise, read_table, save_table
 
 # Sample questions over the site clean-up reports; callers pass their own.
 DEFAULT_QUESTIONS = (
@@ -67,19 +67,22 @@ def report_page_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int
 def report_table_headers(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502)) -> DataFrame:
     """Cleaned, unique column names per table from its merged header lines."""
     _, tables, _ = _tables(spark, data_dir, pages)
-    return pdf_tables.headers(tables)
+    # the header steps read the tables three times: compute them once
+    return pdf_tables.headers(materialise(tables))
 
 
 def report_stitched_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502)) -> DataFrame:
     """Data cells of tables continued over consecutive pages with equal headers, numbered as one table."""
     _, tables, _ = _tables(spark, data_dir, pages)
-    return pdf_tables.stitched(tables, pdf_tables.headers(tables).checkpoint(eager=True))
+    tables = materialise(tables)
+    return pdf_tables.stitched(tables, materialise(pdf_tables.headers(tables)))
 
 
 def report_extraction_errors(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502),
                              out_dir: str | None = None) -> DataFrame:
     """Pages and tables whose extraction failed, with the reason; the rest carry on."""
     words, tables, skipped = _tables(spark, data_dir, pages)
+    tables = materialise(tables)
     errors = pdf_tables.extraction_errors(words, tables, skipped, pdf_tables.headers(tables))
     return save_table(errors, "report_extraction_errors", out_dir)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -71,5 +72,20 @@ def save_table(
     return spark.read.parquet(path)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    An eager checkpoint alone runs the plan twice: once to count the rows and
+    once to write them. Persisting first makes the write read the cached rows.
+    The checkpoint files sit in the cluster's shared checkpoint folder, so
+    later stages, and retries after a lost executor, start from them instead
+    of recomputing the plan.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
