@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicprep.operators.features import latest_per_key
+from civicprep.sources.tables import materialise
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -34,7 +35,7 @@ def merge_latest(updates: DataFrame, path: str, key: str, order: str = "fetched_
         old = old.join(touched, "bucket", "left_semi").select(*new.columns)
         merged = latest_per_key(old.unionByName(new).drop("bucket"), key, order).withColumn("bucket", bucket)
         # materialise before overwriting buckets of the table the merge reads
-        merged = merged.checkpoint(eager=True)
+        merged = materialise(merged)
     else:
         merged = new
     (

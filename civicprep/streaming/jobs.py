@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from civicprep.operators import documents, features as ft, search, storm
 from civicprep.sources import keyed_table, landed_csv as lc
+from civicprep.sources.tables import materialise
 
 BUCKETS = 64
 
@@ -216,11 +217,11 @@ def chunk_index_refresh(spark: SparkSession, texts_path: str, state_dir: str,
         touched = b.select(_bucket("file_name").alias("bucket")).distinct()
         texts = spark.read.parquet(texts_t).join(touched, "bucket", "left_semi").select(
             "file_name", F.col("version.text").alias("text"))
-        new_chunks = documents.chunks(texts, None).withColumn("bucket", _bucket("file_name")).checkpoint(eager=True)
+        new_chunks = materialise(documents.chunks(texts, None).withColumn("bucket", _bucket("file_name")))
         old_ids = (spark.read.parquet(chunks_t).filter("chunk_id IS NOT NULL").join(touched, "bucket", "left_semi")
                    .select("chunk_id").distinct()
                    if _exists(spark, chunks_t) else new_chunks.select("chunk_id").filter(F.lit(False)))
-        old_ids = old_ids.checkpoint(eager=True)
+        old_ids = materialise(old_ids)
         empty = touched.join(new_chunks.select("bucket").distinct(), "bucket", "left_anti")
         _overwrite_buckets(new_chunks.unionByName(_empty_rows(spark, new_chunks.schema, empty)), chunks_t)
         current = spark.read.parquet(chunks_t).filter("chunk_id IS NOT NULL").select("chunk_id").distinct()
@@ -231,12 +232,13 @@ def chunk_index_refresh(spark: SparkSession, texts_path: str, state_dir: str,
         if have is not None:
             fresh = fresh.join(have, "chunk_id", "left_anti")
         added = search.embed(fresh, "chunk_text", embedder).select("chunk_id", "vector")
-        added = added.withColumn("bucket", _bucket("chunk_id")).checkpoint(eager=True)
+        # embedded once: the model is not called again when later steps read the vectors
+        added = materialise(added.withColumn("bucket", _bucket("chunk_id")))
         changed = added.select("bucket").union(removed.select(_bucket("chunk_id").alias("bucket"))).distinct()
         if have is not None:
             kept = (spark.read.parquet(vectors_t).filter("chunk_id IS NOT NULL").join(changed, "bucket", "left_semi")
                     .join(removed, "chunk_id", "left_anti").select("chunk_id", "vector", "bucket"))
-            merged = kept.unionByName(added).checkpoint(eager=True)
+            merged = materialise(kept.unionByName(added))
         else:
             merged = added
         emptied = changed.join(merged.select("bucket").distinct(), "bucket", "left_anti")
