@@ -78,23 +78,25 @@ def outline_rings(value: Column) -> Column:
     return F.when(ok, rings)
 
 
-# Even-odd ray crossing over all ring edges, with edges taken as closed
-# segments so that a point on an edge counts as inside. Edge i joins position
-# i to position i + 1 (wrapping), so open and closed rings both work.
+# Every ring edge as its two end points: edge i joins position i to position
+# i + 1 (wrapping), so open and closed rings both work. Built once per outline,
+# before the outlines meet the points.
+EDGES_SQL = """
+flatten(transform(rings, r -> transform(sequence(0, size(r) - 1), i -> named_struct(
+  'x1', get(get(r, i), 0), 'y1', get(get(r, i), 1),
+  'x2', get(get(r, (i + 1) % size(r)), 0), 'y2', get(get(r, (i + 1) % size(r)), 1)))))
+"""
+
+# Even-odd ray crossing over all edges, with edges taken as closed segments so
+# that a point on an edge counts as inside.
 _CROSSINGS = """
-aggregate(rings, 0, (acc, r) -> acc + size(filter(sequence(0, size(r) - 1), i ->
-  ((get(get(r, i), 1) > py) != (get(get(r, (i + 1) % size(r)), 1) > py)) AND
-  (px < (get(get(r, (i + 1) % size(r)), 0) - get(get(r, i), 0)) * (py - get(get(r, i), 1))
-        / (get(get(r, (i + 1) % size(r)), 1) - get(get(r, i), 1)) + get(get(r, i), 0)))))
+size(filter(edges, e -> ((e.y1 > py) != (e.y2 > py))
+  AND (px < (e.x2 - e.x1) * (py - e.y1) / (e.y2 - e.y1) + e.x1)))
 """
 _ON_EDGE = """
-exists(rings, r -> exists(sequence(0, size(r) - 1), i ->
-  (get(get(r, (i + 1) % size(r)), 0) - get(get(r, i), 0)) * (py - get(get(r, i), 1))
-  - (get(get(r, (i + 1) % size(r)), 1) - get(get(r, i), 1)) * (px - get(get(r, i), 0)) = 0
-  AND px BETWEEN least(get(get(r, i), 0), get(get(r, (i + 1) % size(r)), 0))
-             AND greatest(get(get(r, i), 0), get(get(r, (i + 1) % size(r)), 0))
-  AND py BETWEEN least(get(get(r, i), 1), get(get(r, (i + 1) % size(r)), 1))
-             AND greatest(get(get(r, i), 1), get(get(r, (i + 1) % size(r)), 1))))
+exists(edges, e -> (e.x2 - e.x1) * (py - e.y1) - (e.y2 - e.y1) * (px - e.x1) = 0
+  AND px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+  AND py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))
 """
 INSIDE_SQL = f"(({_CROSSINGS}) % 2 = 1) OR ({_ON_EDGE})"
 
@@ -102,6 +104,8 @@ INSIDE_SQL = f"(({_CROSSINGS}) % 2 = 1) OR ({_ON_EDGE})"
 def points_in_outlines(points: DataFrame, outlines: DataFrame, cell: float = 0.05) -> DataFrame:
     """Pairs of points ``(px, py)`` and outlines ``(rings)`` with the point inside.
 
+    The pairs carry the outline's edges (``edges``) in place of its rings.
+
     Each outline is assigned to every grid cell its bounding box touches and
     each point to its own cell, so candidates come from an equi-join on the
     cell (a shuffle on the cell key; hot cells are split by adaptive skew
@@ -114,7 +118,7 @@ def points_in_outlines(points: DataFrame, outlines: DataFrame, cell: float = 0.0
         "*",
         F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
         F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"),
-    ).filter(F.col("min_x").isNotNull())
+    ).filter(F.col("min_x").isNotNull()).withColumn("edges", F.expr(EDGES_SQL)).drop("rings")
     o = o.select(
         "*",
         F.explode(
