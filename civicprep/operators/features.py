@@ -98,8 +98,12 @@ def latest_landing(pages: DataFrame) -> DataFrame:
 
 def feature_records(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``features`` array, with its position."""
-    p = parsed_pages(pages)
-    return p.select(
+    return parsed_records(parsed_pages(pages))
+
+
+def parsed_records(parsed: DataFrame) -> DataFrame:
+    """``feature_records`` over pages whose body is already parsed into ``doc``."""
+    return parsed.select(
         "service", "file_path", "page_no", "fetched_at",
         F.posexplode(features_array(F.col("doc"))).alias("pos", "rec"),
     )

@@ -82,17 +82,19 @@ def radon_pages_stream(spark: SparkSession, pages_path: str, state_dir: str, onc
     stats = f"{state_dir}/radon_batch_stats"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.filter(F.col("service") == "radon_tests").persist()
-        docs = ft.parsed_pages(pages).select(F.size(ft.features_array(F.col("doc"))).alias("n"))
+        # each body is parsed once per batch: the statistics and the records both read the parsed pages
+        pages = ft.parsed_pages(batch.filter(F.col("service") == "radon_tests")).persist()
+        docs = pages.select(F.size(ft.features_array(F.col("doc"))).alias("n"))
         (docs.agg(F.count(F.when(F.col("n") < 0, 1)).alias("n_error_pages"),
                   F.count(F.when(F.col("n") == 0, 1)).alias("n_empty_pages"),
                   F.count(F.lit(1)).alias("n_pages"))
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(stats))
-        recs = ft.flatten(ft.feature_records(pages), ft.RADON_FIELDS, keep=["fetched_at"])
-        recs = recs.filter(F.col("object_id").isNotNull())
+        recs = ft.flatten(ft.parsed_records(pages), ft.RADON_FIELDS, keep=["fetched_at"])
+        recs = recs.filter(F.col("object_id").isNotNull()).persist()
         if not recs.isEmpty():
             keyed_table.merge_latest(recs, target, "object_id", n_buckets=BUCKETS)
+        recs.unpersist()
         pages.unpersist()
 
     return run(read_stream(spark, pages_path), handle, f"{state_dir}/_checkpoints/radon_pages", once)
