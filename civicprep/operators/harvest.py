@@ -14,10 +14,12 @@ from collections.abc import Callable
 from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicprep.operators.numbering import prefix_offsets
+
 ANCHOR_RE = r"(?is)<a(?=[\s>/])[^>]*>.*?</a\s*>"
 OPEN_TAG_RE = r"(?is)^<a([^>]*)>"
 INNER_RE = r"(?is)^<a[^>]*>(.*)</a\s*>$"
@@ -77,15 +79,12 @@ def data_links(pages: DataFrame, token: str = "LIFE_EXPECTANCY", extension: str
 def numbered(links: DataFrame) -> DataFrame:
     """Links numbered from 1 by page URL, then position.
 
-    Only the per-page link counts (one row per page) go through the ordered
-    window that produces page offsets; links are ranked within their page.
+    The number is one more than the count of links sorting before, from a
+    range-partitioned prefix sum on ``(page_url, pos)``, so a page with a
+    great many links is split over tasks like any other key range.
     """
-    counts = links.groupBy("page_url").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy("page_url").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("page_url", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("page_url").orderBy("pos")
-    return links.join(offsets, "page_url").withColumn(
-        "link_number", (F.col("offset") + F.row_number().over(within)).cast("int")
+    return prefix_offsets(links, ["page_url", "pos"]).withColumn(
+        "link_number", (F.col("offset") + 1).cast("int")
     ).drop("offset")
 
 

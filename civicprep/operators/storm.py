@@ -7,10 +7,11 @@ maps, and typed columns. Malformed markup is kept with a flag, never dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions import markup, wkb
+from civicprep.operators.numbering import prefix_offsets
 
 STAMP_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) UTC$"
 INTEGER_RE = r"^[+-]?[0-9]+$"
@@ -40,10 +41,10 @@ def feature_rows(files: DataFrame) -> DataFrame:
     """One row per element of each file's ``features`` array, numbered from 1.
 
     Numbering follows file path, then array position. Only the per-file
-    feature counts (one small row per file) pass through the ordered window
-    that turns counts into starting offsets; the features themselves are
-    numbered by adding their position to their file's offset, with no global
-    sort of the feature rows.
+    feature counts (one small row per file) are turned into starting offsets,
+    by a range-partitioned prefix sum; the features themselves are numbered
+    by adding their position to their file's offset, with no global sort of
+    the feature rows.
     """
     docs = files.select("file_path", F.try_parse_json("body").alias("doc"))
     feats = docs.select(
@@ -52,8 +53,7 @@ def feature_rows(files: DataFrame) -> DataFrame:
     counts = docs.select(
         "file_path", F.coalesce(F.size(F.try_variant_get("doc", "$.features", "array<variant>")), F.lit(0)).alias("n")
     ).filter(F.col("n") > 0)
-    w = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file_path", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
+    offsets = prefix_offsets(counts, ["file_path"], "n").select("file_path", "offset")
     return feats.join(offsets, "file_path").select(
         (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("item_number"),
         "file_path",

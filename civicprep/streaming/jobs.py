@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicprep.operators import documents, features as ft, search, storm
+from civicprep.operators.numbering import prefix_offsets
 from civicprep.sources import keyed_table, landed_csv as lc
 from civicprep.sources.tables import materialise
 
@@ -130,12 +131,9 @@ def storm_files_stream(spark: SparkSession, files_path: str, state_dir: str, onc
 
 def storm_points_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Damage points numbered over all stored files by path and array position."""
-    from pyspark.sql import Window
-
     files = keyed_table.read_keyed(spark, f"{state_dir}/storm_file_points")
     counts = files.select("file_path", F.coalesce(F.size("points"), F.lit(0)).alias("n")).filter("n > 0")
-    w = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file_path", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
+    offsets = prefix_offsets(counts, ["file_path"], "n").select("file_path", "offset")
     pts = files.select("file_path", F.explode("points").alias("p")).join(offsets, "file_path")
     return pts.select((F.col("offset") + F.col("p.pos") + 1).cast("bigint").alias("item_number"),
                       *[F.col(f"p.{c}").alias(c) for c in ITEM_FIELDS])
