@@ -81,7 +81,9 @@ def report_stitched_tables(spark: SparkSession, data_dir: str, pages: tuple[int,
 def report_extraction_errors(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502),
                              out_dir: str | None = None) -> DataFrame:
     """Pages and tables whose extraction failed, with the reason; the rest carry on."""
-    words, tables, skipped = _tables(spark, data_dir, pages)
+    words = documents.page_range(read_table(spark, data_dir, "pdf_words"), pages)
+    # tables and skipped runs both come from the cells: build those once
+    tables, skipped = pdf_tables.find_tables(materialise(pdf_tables.grid_cells(words)))
     tables = materialise(tables)
     errors = pdf_tables.extraction_errors(words, tables, skipped, pdf_tables.headers(tables))
     return save_table(errors, "report_extraction_errors", out_dir)
