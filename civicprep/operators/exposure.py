@@ -20,6 +20,25 @@ def measured(c: str):
     return F.when(~col.isin(*SENTINELS), col)
 
 
+def measured_rows(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Rows with sentinel codes in ``columns`` replaced by null, and the reason kept.
+
+    ``not_calculable`` and ``no_floodplain`` list, in column order, the columns
+    that held -99997 and -99999. It is one projection per row, with no
+    shuffle.
+    """
+    def holding(code: int):
+        tagged = F.array(*[F.when(F.col(c) == code, F.lit(c)) for c in columns])
+        return F.filter(tagged, lambda name: name.isNotNull())
+
+    return rows.select(
+        *keep,
+        *[measured(c).alias(c) for c in columns],
+        holding(NOT_CALCULABLE).alias("not_calculable"),
+        holding(NO_FLOODPLAIN).alias("no_floodplain"),
+    )
+
+
 def first_row_per_key(rows: DataFrame, key: str, order: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per ``key``: the one that sorts first by ``order``.
 

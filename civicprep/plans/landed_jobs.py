@@ -54,6 +54,19 @@ def _rows(spark, data_dir, layout) -> DataFrame:
     return lc.load(_lines(spark, data_dir), layout).rows
 
 
+FLOODPLAIN_MEASURES = tuple(name for name, _, _ in lc.FLOODPLAIN.columns if name != "bgrp")
+
+
+def floodplain_measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded floodplain rows with sentinel codes as nulls, naming the columns that held each code.
+
+    The load keeps -99997 and -99999 as numbers, so sums and means over it
+    count them as measurements; this view is the one to aggregate.
+    """
+    return exposure.measured_rows(_rows(spark, data_dir, lc.FLOODPLAIN), FLOODPLAIN_MEASURES,
+                                  ["source_file", "line_no", "bgrp"])
+
+
 def floodplain_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block-group keys held by more than one loaded floodplain row."""
     return exposure.duplicate_keys(_rows(spark, data_dir, lc.FLOODPLAIN), "bgrp")
@@ -226,3 +239,16 @@ LEFT JOIN pop ON pop.geo_id = p.geo_id
 LEFT JOIN le ON le.tract_id = substr(p.geo_id, 7)
 LEFT JOIN fp ON fp.t = substr(p.geo_id, 7)
 WHERE regexp_full_match(p.geo_id, 'geoId/[0-9]{11}')"""
+
+
+def _measured_sql(columns) -> str:
+    nulled = ",\n  ".join(f"CASE WHEN {c} NOT IN (-99997, -99999) THEN {c} END AS {c}" for c in columns)
+
+    def holding(code):
+        return "list_filter([" + ", ".join(f"CASE WHEN {c} = {code} THEN '{c}' END" for c in columns) + "], lambda x: x IS NOT NULL)"
+
+    return (f"SELECT source_file, line_no, bgrp,\n  {nulled},\n  {holding(-99997)} AS not_calculable,\n"
+            f"  {holding(-99999)} AS no_floodplain\nFROM floodplain")
+
+
+FLOODPLAIN_MEASURED_SQL = FLOODPLAIN_ROWS_SQL + "\n" + _measured_sql(FLOODPLAIN_MEASURES)

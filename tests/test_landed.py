@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     (lj.floodplain_duplicate_keys, lj.FLOODPLAIN_DUPLICATE_KEYS_SQL),
+    (lj.floodplain_measured, lj.FLOODPLAIN_MEASURED_SQL),
     (lj.county_floodplain_exposure, lj.COUNTY_FLOODPLAIN_EXPOSURE_SQL),
     (lj.life_expectancy_by_county, lj.LIFE_EXPECTANCY_BY_COUNTY_SQL),
     (lj.needs_totals_by_category, lj.NEEDS_TOTALS_BY_CATEGORY_SQL),
