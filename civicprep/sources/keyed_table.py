@@ -38,8 +38,10 @@ def merge_latest(updates: DataFrame, path: str, key: str, order: str = "fetched_
         merged = materialise(merged)
     else:
         merged = new
+    # rows stay grouped by bucket, but adaptive execution splits a large bucket into
+    # several advisory-sized write tasks instead of one task per bucket
     (
-        merged.repartition("bucket")
+        merged.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

@@ -61,7 +61,8 @@ def _bucket(col: str):
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # grouped by bucket; adaptive execution splits large buckets over several write tasks
+    (df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
 
 
