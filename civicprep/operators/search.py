@@ -108,13 +108,19 @@ def search(
             if len(pdf) == 0 or len(ids) == 0:
                 continue
             vecs = np.stack(pdf["vector"].to_numpy()).astype(np.float32)
-            sims = vecs @ mat.T
+            sims = (vecs @ mat.T).astype(np.float64)
+            names = pdf["file_name"].to_numpy()
+            every = np.arange(len(pdf))
             for j in range(len(ids)):
-                s = sims[:, j].astype(np.float64)
-                keep = np.ones(len(pdf), dtype=bool) if files[j] is None else (pdf["file_name"].to_numpy() == files[j])
-                if not keep.any():
+                idx = every if files[j] is None else np.flatnonzero(names == files[j])
+                if len(idx) == 0:
                     continue
-                cand = pdf.loc[keep, ["file_name", "chunk_index", "chunk_text"]].assign(score=s[keep])
+                s = sims[idx, j]
+                if len(idx) > k:
+                    # keep every chunk scoring at least the k-th best, so ties at the cut stay exact
+                    kth = np.partition(s, len(idx) - k)[len(idx) - k]
+                    idx, s = idx[s >= kth], s[s >= kth]
+                cand = pdf.iloc[idx][["file_name", "chunk_index", "chunk_text"]].assign(score=s)
                 if j in best:
                     cand = pd.concat([best[j], cand])
                 best[j] = cand.sort_values(["score", "file_name", "chunk_index"], ascending=[False, True, True]).head(k)

@@ -1,8 +1,10 @@
 import hashlib
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from civicprep.functions.chunking import split_spans
 from civicprep.operators import search
@@ -102,3 +104,24 @@ def test_search_is_exact_and_filters(spark, sf001, out_dir):
     one = index[0].file_name
     filtered = rj.chunk_search(spark, sf001, file_name=one, out_dir=out_dir).collect()
     assert filtered and all(r.file_name == one for r in filtered)
+
+
+def test_search_keeps_ties_at_the_cut_exact(spark):
+    # twenty chunks share one vector, so the five kept must follow file name, then chunk index;
+    # each of the two partitions holds more ties than are kept
+    rows = [(f"f{i % 3}", i, f"chunk {i}", [1.0, 0.0]) for i in range(20)]
+    rows += [("f9", 100, "other", [0.0, 1.0]), ("f0", 50, "closer", [0.9, 0.1])]
+    index = spark.createDataFrame(rows, "file_name string, chunk_index int, chunk_text string, vector array<float>")
+    index = index.repartition(2)
+
+    def embed(texts):
+        return np.array([[1.0, 0.0] for _ in texts], dtype=np.float32)
+
+    questions = search.questions_frame(spark, ["q"], None).unionByName(search.questions_frame(spark, ["q"], "f1")
+                                                                        .withColumn("question_id", F.lit(2)))
+    got = search.search(index, questions, embed, k=5).collect()
+    ties = sorted((f, c) for f, c, _, _ in rows[:20])
+    first = [(r.file_name, r.chunk_index) for r in sorted((r for r in got if r.question_id == 1), key=lambda r: r.rank)]
+    assert first == ties[:5]
+    only_f1 = [(r.file_name, r.chunk_index) for r in sorted((r for r in got if r.question_id == 2), key=lambda r: r.rank)]
+    assert only_f1 == [t for t in ties if t[0] == "f1"][:5]
