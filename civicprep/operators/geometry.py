@@ -146,10 +146,36 @@ def tests_by_tract(radon: DataFrame, shapes: DataFrame, cell: float = 0.05) -> D
     pts = radon.select("object_id", "final_result", x.alias("px"), y.alias("py")).filter(
         F.col("px").isNotNull() & F.col("py").isNotNull()
     )
-    outlines = shapes.filter(
+    inside = points_in_outlines(pts, tract_outlines(shapes), cell).select("geo_id", "object_id", "final_result").distinct()
+    return inside.groupBy("geo_id").agg(
+        F.count_distinct("object_id").alias("n_tests"), F.avg("final_result").alias("mean_result")
+    )
+
+
+def tract_outlines(shapes: DataFrame) -> DataFrame:
+    """Tract outlines as rings: ``coordinates_geojson`` rows of tract keys with a Polygon or MultiPolygon."""
+    return shapes.filter(
         (F.col("relationship_type") == "coordinates_geojson") & geokeys.is_tract("geo_id")
     ).select("geo_id", outline_rings(F.col("value")).alias("rings")).filter(F.col("rings").isNotNull())
-    inside = points_in_outlines(pts, outlines, cell).select("geo_id", "object_id", "final_result").distinct()
+
+
+def damage_by_tract(points: DataFrame, shapes: DataFrame, cell: float = 0.05) -> DataFrame:
+    """Storm damage points inside each tract outline, with their events, casualties and strongest rating.
+
+    ``points`` has ``item_number``, ``px``/``py`` (longitude and latitude),
+    ``event_id``, ``ef_rating``, ``deaths`` and ``injuries``. A point inside
+    several outlines of one tract counts once for it; a point inside two
+    tracts counts for each. Ratings compare by their EF number.
+    """
+    pts = points.filter(F.col("px").isNotNull() & F.col("py").isNotNull())
+    inside = points_in_outlines(pts, tract_outlines(shapes), cell).select(
+        "geo_id", "item_number", "event_id", "ef_rating", "deaths", "injuries"
+    ).dropDuplicates(["geo_id", "item_number"])
+    rank = F.when(F.col("ef_rating").rlike("^EF[0-5]$"), F.substring("ef_rating", 3, 1).cast("int"))
     return inside.groupBy("geo_id").agg(
-        F.count_distinct("object_id").alias("n_tests"), F.avg("final_result").alias("mean_result")
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_distinct("event_id").alias("n_events"),
+        F.sum("deaths").alias("deaths"),
+        F.sum("injuries").alias("injuries"),
+        F.max_by(F.col("ef_rating"), rank).alias("max_rating"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.operators import scoring, storm
+from civicprep.operators import geometry, scoring, storm
 from civicprep.sources.tables import read_table, save_table
 
 
@@ -59,3 +59,14 @@ def damage_severity_scores(spark: SparkSession, data_dir: str, model: scoring.Mo
     """
     groups = storm.description_groups(storm_points(spark, data_dir))
     return save_table(scoring.score(groups, model), "damage_severity_scores", out_dir)
+
+
+def storm_damage_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage points, events, deaths, injuries and strongest rating inside each tract outline."""
+    is_point = F.try_variant_get("feature", "$.geometry.type", "string") == "Point"
+    items = _items(spark, data_dir).withColumns({
+        "px": F.when(is_point, F.try_variant_get("feature", "$.geometry.coordinates[0]", "double")),
+        "py": F.when(is_point, F.try_variant_get("feature", "$.geometry.coordinates[1]", "double")),
+    })
+    points = storm.typed_points(items, keep=["px", "py"])
+    return geometry.damage_by_tract(points, read_table(spark, data_dir, "geo_shapes"))

@@ -110,3 +110,43 @@ def test_radon_by_tract_brute_force(spark, sf001):
         vals = [f for _, f in v if f is not None]
         assert got[k][0] == len({o for o, _ in v})
         assert got[k][1] == pytest.approx(sum(vals) / len(vals))
+
+
+def test_storm_damage_by_tract_brute_force(spark, request):
+    import re
+    from civicprep.plans import storm_jobs
+    for which in ("sf001", "odd_dir"):
+        data_dir = request.getfixturevalue(which)
+        got = {r.geo_id: r.asDict() for r in storm_jobs.storm_damage_by_tract(spark, data_dir).collect()}
+        points = [p for p in storm_jobs.storm_points(spark, data_dir).collect() if p.location is not None]
+        shapes = spark.read.parquet(f"{data_dir}/geo_shapes.parquet").filter(
+            "relationship_type = 'coordinates_geojson'").collect()
+        hits = {}
+        for s in shapes:
+            if not re.fullmatch(r"geoId/[0-9]{11}", s.geo_id):
+                continue
+            g = json.loads(s.value)
+            if g.get("type") not in ("Polygon", "MultiPolygon"):
+                continue
+            rings = g["coordinates"] if g["type"] == "Polygon" else [r for p in g["coordinates"] for r in p]
+            for p in points:
+                x, y = struct.unpack_from("<dd", bytes(p.location), 5)
+                if _inside(x, y, rings):
+                    hits.setdefault(s.geo_id, {})[p.item_number] = p
+        assert set(got) == set(hits)
+
+        def total(vals):
+            vals = [v for v in vals if v is not None]
+            return sum(vals) if vals else None
+
+        def strongest(ps):
+            rated = [(int(p.ef_rating[2]), p.ef_rating) for p in ps if p.ef_rating and re.fullmatch(r"EF[0-5]", p.ef_rating)]
+            return max(rated)[1] if rated else None
+
+        for geo_id, by_item in hits.items():
+            ps = list(by_item.values())
+            assert got[geo_id] == {
+                "geo_id": geo_id, "n_points": len(ps), "n_events": len({p.event_id for p in ps if p.event_id is not None}),
+                "deaths": total(p.deaths for p in ps), "injuries": total(p.injuries for p in ps),
+                "max_rating": strongest(ps),
+            }
