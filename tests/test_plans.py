@@ -11,7 +11,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from civicprep.operators import documents, geography, pdf_tables, storm, survey
+from civicprep.operators import documents, geography, geometry, pdf_tables, storm, survey
+from civicprep.plans.feature_jobs import radon_records
 
 
 def _physical(df) -> str:
@@ -67,3 +68,11 @@ def test_markup_parsing_has_no_shuffle(spark, sf001):
         F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$.features", "array<variant>")).alias("pos", "feature")
     ).withColumn("item_number", F.col("pos"))
     assert "Exchange" not in _physical(storm.with_markup(feats))
+
+
+def test_points_meet_outlines_by_grid_cell_not_all_pairs(spark, sf001):
+    radon = radon_records(spark, sf001)
+    plan = _physical(geometry.tests_by_tract(radon, _read(spark, sf001, "geo_shapes")))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    joins = re.findall(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[([^\]]*)\], \[([^\]]*)\]", plan)
+    assert any(k.replace(" ", "").startswith("cx#") and "cy#" in k for _, k, _ in joins)
