@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -75,16 +74,12 @@ def save_table(
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
-    An eager checkpoint alone runs the plan twice: once to count the rows and
-    once to write them. Persisting first makes the write read the cached rows.
-    The checkpoint files sit in the cluster's shared checkpoint folder, so
-    later stages, and retries after a lost executor, start from them instead
-    of recomputing the plan.
+    The eager checkpoint runs the plan in a single job that writes the rows to
+    the cluster's shared checkpoint folder. Every later read, and every retry
+    after a lost executor, starts from those files instead of recomputing the
+    plan, so model calls or expensive parsing upstream are never repeated.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return df.checkpoint(eager=True)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
