@@ -45,3 +45,17 @@ def test_duplicate_names_are_renamed(spark):
     rows = _page("g.pdf", 7, 10, header=("Station", "Result", "Result"), top_line=("Ra-226", "Ra-226"))
     names = pt.headers(pt.find_tables(pt.grid_cells(spark.createDataFrame(rows, SCHEMA)))[0]).collect()
     assert sorted((r.col, r.name) for r in names) == [(0, "Station"), (1, "c_001"), (2, "Ra-226 Result")]
+
+
+def test_tables_do_not_depend_on_partitioning(spark, sf001):
+    words = spark.read.parquet(f"{sf001}/pdf_words.parquet")
+    prev = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n_in, n_shuffle in ((1, 3), (7, 11)):
+            spark.conf.set("spark.sql.shuffle.partitions", str(n_shuffle))
+            tables, skipped = pt.find_tables(pt.grid_cells(words.repartition(n_in)))
+            results.append((sorted(tables.collect()), sorted(skipped.collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", prev)
+    assert results[0][0] and results[0] == results[1]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicprep.functions import markup
+from civicprep.operators import storm as st
 from civicprep.plans import storm_jobs as stj
 
 
@@ -153,3 +154,16 @@ def test_one_model_call_per_distinct_prompt(spark, sf001, out_dir):
             assert r.damage_estimate is None
     default = stj.damage_severity_scores(spark, sf001, out_dir=out_dir).collect()
     assert all(r.damage_estimate is None or 0 <= float(r.damage_estimate) <= 1 for r in default)
+
+
+def test_numbering_does_not_depend_on_partitioning(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/storm_files.parquet")
+    runs = [
+        sorted((r.item_number, r.file_path, r.pos) for r in st.feature_rows(files.repartition(n)).select(
+            "item_number", "file_path", "pos").collect())
+        for n in (1, 5)
+    ]
+    assert runs[0] == runs[1]
+    # numbers run 1..N over files ordered by path, then position
+    assert [r[0] for r in runs[0]] == list(range(1, len(runs[0]) + 1))
+    assert [(f, p) for _, f, p in runs[0]] == sorted((f, p) for _, f, p in runs[0])
