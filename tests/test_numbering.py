@@ -39,3 +39,9 @@ def test_weighted_offsets_skip_earlier_totals(spark):
         running += n
     assert {r.file_path: r.offset for r in got} == expected
     assert all(r.n == dict(counts)[r.file_path] for r in got)
+
+
+def test_no_rows_give_no_offsets(spark):
+    empty = spark.createDataFrame([], "file_path string, n int")
+    got, _ = _offsets(spark, empty, ["file_path"], "n")
+    assert got == []
