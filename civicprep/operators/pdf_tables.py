@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicprep.operators.documents import LINE_TOLERANCE, page_lines
+from civicprep.operators.numbering import prefix_offsets
 
 SNAP = 4.0
 MIN_ROWS = 10
@@ -166,8 +167,11 @@ def stitched(tables: DataFrame, names: DataFrame) -> DataFrame:
     """Data cells of tables that continue over consecutive pages with equal headers, numbered as one table.
 
     Tables are ordered per file by page and index; a table continues the one
-    before it when it sits on the next page, is that page's first table, the
-    previous one was its page's last, and the header name lists are equal.
+    before it when it is its page's first table, the previous page's last
+    table has the same header name list, and that page is the one right
+    before. The previous page's last table is found by an equi-join on
+    ``(file, page)``, and the run numbers and row offsets are prefix sums over
+    the table order, so no task needs every table of a file.
     """
     key = ["file", "page", "table_index"]
     sig = names.groupBy(*key).agg(
@@ -178,19 +182,20 @@ def stitched(tables: DataFrame, names: DataFrame) -> DataFrame:
     per_page = Window.partitionBy("file", "page")
     sig = sig.withColumn("first_on_page", F.col("table_index") == F.min("table_index").over(per_page))
     sig = sig.withColumn("last_on_page", F.col("table_index") == F.max("table_index").over(per_page))
-    order = Window.partitionBy("file").orderBy("page", "table_index")
-    cont = (
-        (F.lag("page").over(order) == F.col("page") - 1) & F.col("first_on_page")
-        & F.lag("last_on_page").over(order) & (F.lag("sig").over(order) == F.col("sig"))
-    )
-    sig = sig.withColumn("starts", F.when(F.coalesce(cont, F.lit(False)), 0).otherwise(1))
-    sig = sig.withColumn("group", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    prev = sig.filter("last_on_page").select("file", (F.col("page") + 1).alias("page"), F.col("sig").alias("prev_sig"))
+    sig = sig.join(prev, ["file", "page"], "left")
+    cont = F.col("first_on_page") & (F.col("prev_sig") == F.col("sig"))
+    sig = sig.withColumn("starts", F.when(F.coalesce(cont, F.lit(False)), 0).otherwise(1)).drop("prev_sig")
+    # run number: how many tables up to and including this one start a run
+    sig = prefix_offsets(sig, key, "starts").withColumn("group", F.col("offset") + F.col("starts")).drop("offset")
     data = tables.join(sig, key).filter(F.col("row") >= F.col("header_rows"))
     nrows = data.groupBy(*key, "group").agg((F.max("row") + 1 - F.first("header_rows")).alias("n"))
-    g = Window.partitionBy("file", "group").orderBy("page", "table_index").rowsBetween(Window.unboundedPreceding, -1)
-    offs = nrows.withColumn("offset", F.coalesce(F.sum("n").over(g), F.lit(0)))
+    # rows before a table within its run: rows of all earlier tables less those before the run's first table
+    before = prefix_offsets(nrows, key, "n")
+    run_start = before.groupBy("file", "group").agg(F.min("offset").alias("run_offset"))
+    offs = before.join(run_start, ["file", "group"]).select(*key, (F.col("offset") - F.col("run_offset")).alias("offset"))
     firsts = sig.groupBy("file", "group").agg(F.min(F.struct("page", "table_index")).alias("start"))
-    out = data.join(offs.select(*key, "offset"), key).join(firsts, ["file", "group"]).join(
+    out = data.join(offs, key).join(firsts, ["file", "group"]).join(
         names.select(*key, "col", "name"), key + ["col"]
     )
     return out.select(
