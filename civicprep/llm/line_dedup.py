@@ -1,20 +1,29 @@
 """Removal of repeated lines across documents, also when they differ by a typing error.
 
-Equal lines meet by their hashes. Lines within ``max_edits`` edits meet by segments: cut a
-line into ``max_edits + 1`` segments, and at least one of them stands unchanged in any
-line that near, moved by as many places as characters were added or lost before it.
-A line is indexed by its segments together with its length, and it looks for lines as
-long as itself or shorter, at the few places where their segments can stand. Pairs that
-meet are verified with a banded edit distance that keeps a whole column of the band in
-the bits of one integer. Everything runs as built-in column functions.
+Equal lines meet by their hashes. Lines one edit apart meet by segments: of two halves, the
+edit leaves one unchanged. A line is indexed by its halves together with its length, once for
+lines as long as itself and once for lines that are a character longer, whose second half stands one
+place further on. Lines that meet are verified with a banded edit distance that keeps a whole
+column of the band in the bits of one integer.
+
+A half that very many lines share, say of one long text with small changes, would make
+every pair of them a candidate. There the other half is cut in two again, and so on, until few
+lines meet or only one character is open. All lines that agree up to one character are near
+each other, so no pair of them need be looked at. Everything runs as built-in column functions.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicprep.sources.tables import materialise
+from civicprep.sources.tables import materialise, save_table
+
+#: Lines with a key in common that are compared pair by pair; larger groups are divided further.
+FEW = 10
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
@@ -26,28 +35,27 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataF
     )
 
 
-def _segment_start(i: int, length: Column, parts: int) -> Column:
-    return F.floor(length * i / parts).cast("int")
+def _halves(line: Column, key: Column, start: Column, end: Column, short: Column) -> Column:
+    """Two ways to go on for lines that agree outside ``start`` to ``end``: the first half agrees, or the second.
 
+    Places count in the longer of two lines. In a shorter one (``short`` is 1) all that
+    follows the edit stands one place earlier. Returns structs of a key for the lines that agree so
+    far and the places still open.
+    """
+    middle = F.floor((start + end) / 2).cast("int")
+    first, second = F.substring(line, start + 1, middle - start), F.substring(line, middle + 1 - short, end - middle)
+    return F.array(
+        F.struct(F.xxhash64(key, F.lit(1), first).alias("key"), middle.alias("start"), end.alias("end")),
+        F.struct(F.xxhash64(key, F.lit(2), second).alias("key"), start.alias("start"), middle.alias("end")),
+    )
 
-def _segment_keys(max_edits: int) -> tuple[Column, Column]:
-    """Arrays of keys for the column ``line``: its own segments, and the places where a near line's segments can stand."""
-    parts, n = max_edits + 1, F.length("line")
-    own, places = [], []
-    for i in range(parts):
-        start = _segment_start(i, n, parts)
-        own.append(F.xxhash64(n, F.lit(i), F.substring("line", start + 1, _segment_start(i + 1, n, parts) - start)))
-    for shorter in range(max_edits + 1):
-        length = n - shorter
-        for i in range(parts):
-            start = _segment_start(i, length, parts)
-            size = _segment_start(i + 1, length, parts) - start
-            # at most i edits fall before segment i, and at most max_edits - i after it
-            first, last = max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i)
-            for moved in range(first, last + 1):
-                at = start + moved
-                places.append(F.when((at >= 0) & (at + size <= n), F.xxhash64(length, F.lit(i), F.substring("line", at + 1, size))))
-    return F.array(*own), F.array_compact(F.array(*places))
+
+def _first_keys(line: Column) -> Column:
+    """Keys of both halves: first among lines of its own length or shorter, then among longer ones."""
+    zero, one = F.lit(0), F.lit(1)
+    n = F.length(line)
+    own, longer = _halves(line, n, zero, n, zero), _halves(line, n + 1, zero, n + 1, one)
+    return F.concat(F.transform(own, lambda h: h["key"]), F.transform(longer, lambda h: h["key"]))
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
@@ -102,35 +110,53 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return (F.abs(m - n) <= k) & (end["score"] <= k)
 
 
-def _near_pairs(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str, max_edits: int) -> DataFrame:
-    """Pairs of different lines within ``max_edits``, each named by its first place: ``later, earlier``."""
-    index = lines.select(F.col("first").alias("found"), F.explode("own").alias("key"))
-    probe = lines.select(F.col("first").alias("seeks"), F.explode("places").alias("key"))
-    pairs = probe.join(index, "key").filter("seeks <> found").select(F.greatest("seeks", "found").alias("later"), F.least("seeks", "found").alias("earlier"))
-    pairs = materialise(pairs.distinct())
-    # only documents with a candidate line are read again
-    wanted = materialise(pairs.select(F.explode(F.array("later", "earlier")).alias("first")).distinct())
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+def _shared(rows: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` two lines share that may be one edit apart, with the group's size and first line."""
+    groups = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("first").alias("least"), F.min("short").alias("shortest"))
+    # two lines that are both shorter than the key's length are compared under their own length
+    return rows.join(groups.filter("size > 1 and shortest = 0").drop("shortest"), "key")
+
+
+def _near_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``first`` of every line that is one edit from a line first written before it."""
+    keys = lines.select("first", F.posexplode("keys").alias("i", "key")).withColumn("short", F.floor(F.col("i") / 2).cast("int"))
+    met = materialise(_shared(keys).select("first", "i"))
+    # A stored table of ids has a known size, by which Spark decides whether every task can hold it.
+    # If so, only the documents with such lines leave the scan.
+    ids = save_table(met.select("first.id").distinct(), f"line_candidates_{uuid.uuid4().hex}")
     texts = (
-        wanted.groupBy("first.id")
-        .agg(F.collect_list("first.pos").alias("at"))
-        .join(rows, "id")
-        .withColumn("lines", F.split("text", "\n"))
-        .select("id", F.explode("at").alias("pos"), "lines")
-        .select(F.struct("id", "pos").alias("first"), F.split(F.get("lines", F.col("pos")), "").alias("chars"))
+        docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+        .join(ids, "id", "left_semi")
+        .select(F.col("id"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+        .select(F.struct("id", "pos").alias("first"), "line")
     )
-    pairs = pairs.join(texts.toDF("later", "a"), "later").join(texts.toDF("earlier", "b"), "earlier")
-    return pairs.filter(within_edits(F.col("a"), F.col("b"), max_edits)).select("later", "earlier")
+    short = F.floor(F.col("i") / 2).cast("int")
+    length = F.length("line") + F.col("short")
+    half = F.get(_halves(F.col("line"), length, F.lit(0), length, F.col("short")), F.col("i") % 2)
+    open_ = materialise(met.join(texts, "first").withColumn("short", short).select("first", "line", "short", half.alias("h")).select("first", "line", "short", "h.*"))
+    near = []
+    while not open_.isEmpty():
+        groups = materialise(_shared(open_))
+        near.append(groups.filter("end - start <= 1 and first > least").select("first"))
+        few = groups.filter(f"end - start > 1 and size <= {FEW}")
+        a = few.filter("short = 0").select("key", F.col("first").alias("one"), F.split("line", "").alias("a"))
+        b = few.select("key", F.col("first").alias("other"), F.split("line", "").alias("b"))
+        pairs = a.join(b, "key").filter("one <> other").filter(within_edits(F.col("a"), F.col("b"), 1))
+        near.append(pairs.select(F.greatest("one", "other").alias("first")))
+        many = groups.filter(f"end - start > 1 and size > {FEW}")
+        halves = _halves(F.col("line"), F.col("key"), F.col("start"), F.col("end"), F.col("short"))
+        open_ = materialise(many.select("first", "line", "short", F.inline(halves)))
+    return reduce(DataFrame.union, near, lines.select("first").limit(0)).distinct()
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 1, min_chars: int = 10
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10
 ) -> DataFrame:
     """``id, pos`` of every line that repeats an earlier one, positions counted from 0 within the text.
 
     Earlier means in a document with a smaller id, or higher up in the same one. A line
-    goes if it equals an earlier line, or if the line first written that way is within
-    ``max_edits`` edits of one first written before it. Lines under ``min_chars`` characters,
+    goes if it equals an earlier line, or if the line first written that way is one edit (a
+    character added, lost or replaced) from one first written before it. Lines under ``min_chars`` characters,
     and those without a word, are never repeats.
 
     Equal lines are counted per task before they are shuffled, so a line in a third of all
@@ -138,20 +164,19 @@ def repeated_lines(
     text have no lines here.
     """
     lines = _lines(docs, id_col, text_col, min_chars)
-    own, places = _segment_keys(max_edits)
     different = materialise(
-        lines.select("h1", "h2", F.struct("id", "pos").alias("at"), own.alias("own"), F.array_distinct(places).alias("places"))
+        lines.select("h1", "h2", F.struct("id", "pos").alias("at"), _first_keys(F.col("line")).alias("keys"))
         .groupBy("h1", "h2")
-        .agg(F.min("at").alias("first"), F.count("*").alias("n"), F.any_value("own").alias("own"), F.any_value("places").alias("places"))
+        .agg(F.min("at").alias("first"), F.count("*").alias("n"), F.any_value("keys").alias("keys"))
     )
-    near = _near_pairs(different, docs, id_col, text_col, max_edits).select(F.col("later").alias("first")).distinct()
+    near = _near_lines(different, docs, id_col, text_col)
     near = near.withColumn("near", F.lit(True))
     repeats = materialise(different.select("h1", "h2", "first", "n").join(near, "first", "left").filter("n > 1 or near"))
     return lines.join(repeats, ["h1", "h2"]).filter("near or first <> struct(id, pos)").select("id", "pos")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 1, min_chars: int = 10
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10
 ) -> DataFrame:
     """``docs`` without repeated lines, and with ``n_removed``, how many each text lost.
 
@@ -159,7 +184,7 @@ def drop_repeated_lines(
     loses every line that had a word becomes empty. All rows and other columns stay as
     they are; a column already called ``n_removed`` is replaced.
     """
-    gone = repeated_lines(docs, id_col, text_col, max_edits, min_chars)
+    gone = repeated_lines(docs, id_col, text_col, min_chars)
     gone = gone.groupBy(F.col("id").alias("_gone_id")).agg(F.collect_list("pos").alias("_gone"))
     rows = docs.drop("n_removed").join(gone, F.col(id_col) == F.col("_gone_id"), "left").withColumn("_lines", F.split(text_col, "\n"))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
