@@ -108,9 +108,9 @@ def _search(queries: DataFrame, buckets: DataFrame, k: int) -> DataFrame:
     """Best candidates of each bucket for each query; a task holds one bucket and one block of queries."""
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        width = max((len(v) for t in (left, right) for v in t["v"].combine_chunks()), default=0)
-        asked, known = _matrix(left["v"], width), _matrix(right["v"], width)
-        found = list(search_bucket(left["id"].to_numpy(), asked, left["floor"].to_numpy(), right["id"].to_numpy(), known, k))
+        width = max((len(v) for side in (left["asked"], right["v"]) for v in side.combine_chunks()), default=0)
+        asked, known = _matrix(left["asked"], width), _matrix(right["v"], width)
+        found = list(search_bucket(left["asker"].to_numpy(), asked, left["floor"].to_numpy(), right["id"].to_numpy(), known, k))
         none = np.empty(0, np.int64)
         return pa.table(
             {
@@ -142,19 +142,20 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     buckets = rows.repartitionByRange(n_buckets, F.col("length").desc(), "id")
     buckets = materialise(buckets.select("id", "v", F.spark_partition_id().alias("bucket")))
     last = buckets.agg(F.max("bucket")).first()[0] or 0
-    queries = rows.filter("asks").select("id", "v", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias("block"))
+    # new names: both sides of the search come from the same rows
+    queries = rows.filter("asks").select(F.col("id").alias("asker"), F.col("v").alias("asked"), F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias("block"))
     all_blocks = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
 
     # the longest vectors give every query a first floor, which the other buckets must reach
     longest = buckets.filter("bucket = 0").select("id", "v", "bucket", all_blocks)
     no_floor = F.lit(float("-inf")).alias("floor")
-    first = materialise(_search(queries.select("id", "v", "block", F.lit(0).alias("bucket"), no_floor), longest, k))
+    first = materialise(_search(queries.select("asker", "asked", "block", F.lit(0).alias("bucket"), no_floor), longest, k))
     floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
-    informed = queries.join(floors, F.col("id") == F.col("query_id"), "left")
+    informed = queries.join(floors, F.col("asker") == F.col("query_id"), "left")
     found = first
     if last:
         others = F.explode(F.sequence(F.lit(1), F.lit(last))).alias("bucket")
-        informed = informed.select("id", "v", "block", others, F.coalesce("least", F.lit(float("-inf"))).alias("floor"))
+        informed = informed.select("asker", "asked", "block", others, F.coalesce("least", F.lit(float("-inf"))).alias("floor"))
         found = first.union(_search(informed, buckets.filter("bucket > 0").select("id", "v", "bucket", all_blocks), k))
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

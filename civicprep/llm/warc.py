@@ -219,7 +219,9 @@ def read_packages(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     schema = pa.schema([*((n, pa.string()) for n in text), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
     places = archives.select("archive").mapInArrow(locate, _RECORD)
     block = F.floor(F.col("at") / (1 << 24))
-    return places.repartition("archive", block).sortWithinPartitions("archive", "at").mapInArrow(fetch, _READ)
+    # A fixed number of tasks: the places are few bytes, so adaptive execution would read all records in one.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(tasks, "archive", block).sortWithinPartitions("archive", "at").mapInArrow(fetch, _READ)
 
 
 def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
