@@ -46,12 +46,22 @@ def _text(el: ET.Element) -> str:
     return "".join(el.itertext())
 
 
+def _ends_with_root(markup: str) -> bool:
+    """Whether no comment or instruction follows the root element of well-formed markup."""
+    parser = ET.XMLPullParser(["end", "comment", "pi"])
+    parser.feed(markup)
+    parser.close()
+    return list(parser.read_events())[-1][0] == "end"
+
+
 def parse_table(markup: str | None) -> tuple:
     """(markup_ok, error, n_rows, keys, values) for one repaired description."""
     if markup is None:
         return (None, None, 0, None, None)
     try:
         root = ET.fromstring(markup)
+        if markup.rstrip().endswith(("-->", "?>")) and not _ends_with_root(markup):
+            return (False, "text after the root element", 0, None, None)
     except ET.ParseError as exc:
         return (False, str(exc) or "not well-formed", 0, None, None)
     rows = []

@@ -16,7 +16,9 @@ def place_search(places: DataFrame, q: str) -> DataFrame:
     ``q`` is a plain substring (``%`` and ``_`` are ordinary characters), so the
     test is ``contains`` over lower-cased text rather than a LIKE pattern.
     """
-    hit = F.lower(F.col("geo_name")).contains(F.lower(F.lit(q)))
+    # Greek writes its small sigma in another form at the end of a word
+    folded = lambda text: F.translate(F.lower(text), "ς", "σ")
+    hit = folded(F.col("geo_name")).contains(folded(F.lit(q)))
     return places.filter(F.col("geo_name").isNotNull() & hit).select("geo_id", "geo_name", "level")
 
 

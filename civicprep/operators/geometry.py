@@ -75,7 +75,8 @@ def outline_rings(value: Column) -> Column:
     rings = F.when(kind == "Polygon", poly).when(kind == "MultiPolygon", F.flatten(multi))
     # every position needs two numeric coordinates
     ok = F.forall(rings, lambda r: F.forall(r, lambda p: (F.size(p) >= 2) & F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull()))
-    return F.when(ok, rings)
+    # a ring without positions encloses nothing
+    return F.when(ok, F.filter(rings, lambda r: F.size(r) > 0))
 
 
 # Every ring edge as its two end points: edge i joins position i to position

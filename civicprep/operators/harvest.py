@@ -27,18 +27,30 @@ HREF_RE = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 HAS_HREF_RE = r"(?is)(?:^|\s)href\s*="
 
 
+def _absolute(base: str | None, href: str | None) -> str | None:
+    """``href`` seen from ``base``; None if either is missing or malformed."""
+    try:
+        return urljoin(base, href) if isinstance(base, str) and isinstance(href, str) else None
+    except ValueError:
+        return None
+
+
+def _last_segment(url: str | None) -> str | None:
+    try:
+        return urlsplit(url).path.split("/")[-1] if isinstance(url, str) else None
+    except ValueError:
+        return None
+
+
 @F.pandas_udf(T.StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    return pd.Series([urljoin(b, h) if isinstance(b, str) and isinstance(h, str) else None for b, h in zip(base, href)])
+    return pd.Series([_absolute(b, h) for b, h in zip(base, href)], dtype=object)
 
 
 @F.pandas_udf(T.StringType())
 def last_path_segment(url: pd.Series) -> pd.Series:
     """Last ``/``-separated segment of the URL path, query and fragment excluded, as written."""
-    out = []
-    for u in url:
-        out.append(urlsplit(u).path.split("/")[-1] if isinstance(u, str) else None)
-    return pd.Series(out)
+    return pd.Series([_last_segment(u) for u in url], dtype=object)
 
 
 def anchors(pages: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def report_chunks(spark: SparkSession, data_dir: str, folder: str = "site_report
 
 
 def chunk_index_build(spark: SparkSession, data_dir: str, embedder: search.Embedder = search.hashed_term_vectors,
-                      folder: str = "site_reports/", out_dir: str | None = None) -> DataFrame:
+                      folder: str = "", out_dir: str | None = None) -> DataFrame:
     """Embed every chunk and store vectors with the file name as a filterable column."""
     chunks = documents.chunks(read_table(spark, data_dir, "report_texts"), folder)
     return save_table(search.build_index(chunks, embedder), "chunk_index", out_dir)
@@ -57,28 +57,28 @@ def _tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None):
     return words, tables, skipped
 
 
-def report_page_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502),
+def report_page_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Tables found from word alignment on the selected pages, as long cells, written by file."""
     _, tables, _ = _tables(spark, data_dir, pages)
     return save_table(tables, "report_page_tables", out_dir)
 
 
-def report_table_headers(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502)) -> DataFrame:
+def report_table_headers(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None) -> DataFrame:
     """Cleaned, unique column names per table from its merged header lines."""
     _, tables, _ = _tables(spark, data_dir, pages)
     # the header steps read the tables three times: compute them once
     return pdf_tables.headers(materialise(tables))
 
 
-def report_stitched_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502)) -> DataFrame:
+def report_stitched_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None) -> DataFrame:
     """Data cells of tables continued over consecutive pages with equal headers, numbered as one table."""
     _, tables, _ = _tables(spark, data_dir, pages)
     tables = materialise(tables)
     return pdf_tables.stitched(tables, materialise(pdf_tables.headers(tables)))
 
 
-def report_extraction_errors(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502),
+def report_extraction_errors(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None,
                              out_dir: str | None = None) -> DataFrame:
     """Pages and tables whose extraction failed, with the reason; the rest carry on."""
     words = documents.page_range(read_table(spark, data_dir, "pdf_words"), pages)

@@ -7,18 +7,16 @@ never mix their state. Running a job again resumes from its checkpoint.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicprep.sources.tables import output_path
+from civicprep.sources.tables import output_path, source_tag
 from civicprep.streaming import jobs
 
 
 def _state(spark: SparkSession, name: str, source: str, out_dir: str | None) -> str:
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, f"streams/{name}_{tag}", out_dir)
+    return output_path(spark, f"streams/{name}_{source_tag(source)}", out_dir)
 
 
 def radon_pages_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

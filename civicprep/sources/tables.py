@@ -8,7 +8,9 @@ so that every executor of a cluster sees the same files.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,6 +39,12 @@ def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
     return f"{base}/{name}"
 
 
+def source_tag(source: str) -> str:
+    """A short name for a source folder, the same from wherever the job is started."""
+    path = source if "://" in source else os.path.abspath(source)
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     """Attach column comments (kept in the Parquet schema metadata)."""
     cols = []
@@ -61,9 +69,12 @@ def save_table(
     finished, so a failed job never leaves a partial table visible. Reading the
     result back also cuts the lineage, so later stages and retries start from
     the stored files instead of recomputing the whole plan.
+
+    Without ``out_dir`` every call writes to a place of its own, so a later run, on this or
+    other data, never takes away the files behind an earlier result.
     """
     spark = df.sparkSession
-    path = output_path(spark, name, out_dir)
+    path = output_path(spark, name if out_dir else f"{name}_{uuid.uuid4().hex}", out_dir)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
