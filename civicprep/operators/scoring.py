@@ -62,3 +62,26 @@ def score(groups: DataFrame, model: Model = degree_scale_model) -> DataFrame:
     return g.join(replies, "prompt", "left").withColumn(
         "damage_estimate", F.when((s >= 0) & (s <= 1), s)
     )
+
+
+DESCRIPTION_HEAD = ("Turn this description of tornado damage into a single decimal from 0.0 to 1.0 for the severity of "
+                    "structural destruction. Return only the number.")
+
+
+def score_descriptions(points: DataFrame, model: Model = degree_scale_model) -> DataFrame:
+    """``damage_estimate`` per distinct ``degree_of_damage``, comments left aside.
+
+    The model is asked once for each description. A reply that is not a number from
+    0 to 1, like a missing description, gives no estimate.
+    """
+    def call(batches):
+        for pdf in batches:
+            known = pdf[pdf["degree_of_damage"].notna()]
+            prompts = [f"{DESCRIPTION_HEAD}\nDegree of damage: {d}" for d in known["degree_of_damage"]]
+            replies = pd.Series(model(prompts) if prompts else [], index=known.index, dtype=object)
+            yield pdf.assign(reply=replies.reindex(pdf.index).astype(object).where(lambda r: r.notna(), None))
+
+    asked = points.select("degree_of_damage").distinct().mapInPandas(call, "degree_of_damage string, reply string")
+    number = F.trim("reply").try_cast("decimal(38,18)")
+    estimate = F.when((number >= 0) & (number <= 1), F.round(number, 2)).cast("decimal(3,2)")
+    return asked.select("degree_of_damage", estimate.alias("damage_estimate"))

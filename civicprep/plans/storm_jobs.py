@@ -61,6 +61,13 @@ def damage_severity_scores(spark: SparkSession, data_dir: str, model: scoring.Mo
     return save_table(scoring.score(groups, model), "damage_severity_scores", out_dir)
 
 
+def damage_severity_by_description(spark: SparkSession, data_dir: str, model: scoring.Model = scoring.degree_scale_model,
+                                   out_dir: str | None = None) -> DataFrame:
+    """Structural severity from 0 to 1 per distinct degree of damage; written, so that later reads never call the model."""
+    scores = scoring.score_descriptions(storm_points(spark, data_dir), model)
+    return save_table(scores, "damage_severity_by_description", out_dir)
+
+
 def storm_damage_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage points, events, deaths, injuries and strongest rating inside each tract outline."""
     is_point = F.try_variant_get("feature", "$.geometry.type", "string") == "Point"
