@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicprep.operators import documents, pdf_tables, search
+from civicprep.operators import documents, pdf_tables, search, text_tables
+from civicprep.sources import pdf_pages
 from civicprep.sources.tables import materialise, read_table, save_table
 
 # Sample questions over the site clean-up reports; callers pass their own.
@@ -51,44 +53,75 @@ def chunk_search(spark: SparkSession, data_dir: str, questions=DEFAULT_QUESTIONS
     return search.search(index, search.questions_frame(spark, list(questions), file_name), embedder, k)
 
 
-def _tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None):
-    words = documents.page_range(read_table(spark, data_dir, "pdf_words"), pages)
-    tables, skipped = pdf_tables.find_tables(pdf_tables.grid_cells(words))
-    return words, tables, skipped
+def _tables(words: DataFrame, pages: tuple[int, int] | None) -> tuple[DataFrame, DataFrame]:
+    return pdf_tables.find_tables(pdf_tables.grid_cells(documents.page_range(words, pages)))
 
 
 def report_page_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Tables found from word alignment on the selected pages, as long cells, written by file."""
-    _, tables, _ = _tables(spark, data_dir, pages)
+    tables, _ = _tables(read_table(spark, data_dir, "pdf_words"), pages)
     return save_table(tables, "report_page_tables", out_dir)
 
 
 def report_table_headers(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None) -> DataFrame:
     """Cleaned, unique column names per table from its merged header lines."""
-    _, tables, _ = _tables(spark, data_dir, pages)
+    tables, _ = _tables(read_table(spark, data_dir, "pdf_words"), pages)
     # the header steps read the tables three times: compute them once
     return pdf_tables.headers(materialise(tables))
 
 
 def report_stitched_tables(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None) -> DataFrame:
     """Data cells of tables continued over consecutive pages with equal headers, numbered as one table."""
-    _, tables, _ = _tables(spark, data_dir, pages)
+    tables, _ = _tables(read_table(spark, data_dir, "pdf_words"), pages)
     tables = materialise(tables)
     return pdf_tables.stitched(tables, materialise(pdf_tables.headers(tables)))
 
 
+def _tables_and_errors(words: DataFrame, pages: tuple[int, int] | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tables, their column names and the failed tables, each page's grid being built once."""
+    cells = materialise(pdf_tables.grid_cells(documents.page_range(words, pages)))
+    tables, skipped = pdf_tables.find_tables(cells)
+    tables = materialise(tables)
+    names = materialise(pdf_tables.headers(tables))
+    return tables, names, pdf_tables.extraction_errors(skipped, names)
+
+
 def report_extraction_errors(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None,
                              out_dir: str | None = None) -> DataFrame:
-    """Pages and tables whose extraction failed, with the reason; the rest carry on."""
-    words = documents.page_range(read_table(spark, data_dir, "pdf_words"), pages)
-    # tables and skipped runs both come from the cells: build those once
-    tables, skipped = pdf_tables.find_tables(materialise(pdf_tables.grid_cells(words)))
-    tables = materialise(tables)
-    errors = pdf_tables.extraction_errors(words, tables, skipped, pdf_tables.headers(tables))
+    """Tables whose extraction failed, with the reason; the rest carry on."""
+    _, _, errors = _tables_and_errors(read_table(spark, data_dir, "pdf_words"), pages)
     return save_table(errors, "report_extraction_errors", out_dir)
 
 
+def pdf_page_scan(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None,
+                  decoder: pdf_pages.Decoder = pdf_pages.text_words) -> DataFrame:
+    """Positioned words of the landed report files, one error row per unreadable file."""
+    files = read_table(spark, data_dir, "report_pdfs").withColumnRenamed("file_path", "file")
+    return pdf_pages.scan(files, decoder, pages)
+
+
+def appendix_tables_publish(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None,
+                            decoder: pdf_pages.Decoder = pdf_pages.text_words, out_dir: str | None = None) -> DataFrame:
+    """Clean tables of the landed report files, stitched over pages, and what could not be extracted.
+
+    One row per table row, with its ``cells`` by column name and ``error`` null; and one row per
+    file or table that failed, with ``error`` saying why and no cells.
+    """
+    scanned = materialise(pdf_page_scan(spark, data_dir, pages, decoder))
+    tables, names, errors = _tables_and_errors(scanned.filter("error IS NULL"), None)
+    rows = pdf_tables.as_rows(pdf_tables.stitched(tables, names)).withColumn("error", F.lit(None).cast("string"))
+    failed = errors.select("file", "page", F.col("table_index").alias("first_table_index"), F.col("reason").alias("error"))
+    unread = scanned.filter("error IS NOT NULL").select("file", "error")
+    published = rows.unionByName(failed, allowMissingColumns=True).unionByName(unread, allowMissingColumns=True)
+    return save_table(published, "appendix_tables", out_dir)
+
+
+def report_station_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements in the tables of report texts, summarised per sampling station."""
+    return text_tables.station_levels(read_table(spark, data_dir, "report_texts"))
+
+
 REPORT_PAGE_WORDS_SQL = """
 SELECT file, page, COUNT(text) AS n_words, coalesce(SUM(length(text)), 0)::BIGINT AS n_chars
 FROM pdf_words WHERE page >= 262 AND page < 502 GROUP BY file, page"""
@@ -97,3 +130,21 @@ REPORT_DUPLICATE_TEXTS_SQL = """
 SELECT sha256(text) AS text_hash, COUNT(DISTINCT file_name) AS n_files, MIN(file_name) AS first_file,
        MAX(length(text))::BIGINT AS total_chars
 FROM report_texts WHERE text IS NOT NULL GROUP BY text HAVING COUNT(DISTINCT file_name) >= 2"""
+
+REPORT_STATION_LEVELS_SQL = r"""
+WITH texts AS (SELECT row_number() OVER () AS doc, text FROM (SELECT DISTINCT text FROM report_texts)),
+split AS (SELECT doc, unnest(string_split(text, chr(10))) AS raw, generate_subscripts(string_split(text, chr(10)), 1) AS i
+          FROM texts),
+lines AS (SELECT doc, i, regexp_replace(raw, '^\s+|\s+$', '', 'g') AS line FROM split),
+barred AS (SELECT *, i - row_number() OVER (PARTITION BY doc ORDER BY i) AS run FROM lines
+           WHERE length(line) >= 2 AND line LIKE '|%' AND line LIKE '%|'),
+cells AS (SELECT doc, run, row_number() OVER (PARTITION BY doc, run ORDER BY i) AS n,
+                 [regexp_replace(c, '^\s+|\s+$', '', 'g') FOR c IN string_split(line[2:-2], '|')] AS c FROM barred),
+headers AS (SELECT h.doc, h.run, [lower(x) FOR x IN h.c] AS names FROM cells h JOIN cells r USING (doc, run)
+            WHERE h.n = 1 AND r.n = 2 AND len([x FOR x IN r.c IF NOT regexp_full_match(x, ':?-+:?')]) = 0),
+used AS (SELECT doc, run, list_position(names, 'station') AS s, list_position(names, 'result') AS r FROM headers
+         WHERE len([x FOR x IN names IF x = 'station']) = 1 AND len([x FOR x IN names IF x = 'result']) = 1),
+found AS (SELECT doc, c[s] AS station, c[r] AS result FROM cells JOIN used USING (doc, run) WHERE n > 2)
+SELECT station, COUNT(DISTINCT doc) AS n_reports, COUNT(*) AS n_results, AVG(result::DOUBLE) AS mean_result,
+       MAX(result::DOUBLE) AS max_result
+FROM found WHERE station <> '' AND regexp_full_match(result, '[+-]?[0-9]+(\.[0-9]+)?') GROUP BY station"""

@@ -37,8 +37,52 @@ def test_table_headers_and_stitching(spark):
     st = pt.stitched(tables, names).collect()
     assert {r.first_page for r in st} == {1}
     assert sorted({r.row for r in st}) == list(range(23))
-    errors = pt.extraction_errors(words, tables, skipped, names).collect()
-    assert sorted((e.page, e.reason) for e in errors) == [(4, "no_table"), (4, "too_few_rows")]
+    errors = pt.extraction_errors(skipped, names).collect()
+    assert [(e.page, e.table_index, e.reason, e.n_rows) for e in errors] == [(4, 0, "too_few_rows", 7)]
+
+
+def _lines(lines):
+    # made-up lines for the test: (top, [(x0, text), ...])
+    return [("t.pdf", 1, x, x + 6.0 * len(t), top, top + 9, t) for top, cells in lines for x, t in cells]
+
+
+def _data(first_top, n):
+    return [(first_top + 14 * r, [(72.0, f"S{r}"), (160.0, f"{r}.5"), (250.0, f"{r}.0")]) for r in range(n)]
+
+
+def test_header_begins_after_the_first_blank_row(spark):
+    lines = [(70.0, [(72.0, "Table"), (160.0, "7")]), (98.0, [(160.0, "Sample"), (250.0, "Lead")]),
+             (112.0, [(72.0, "Station"), (160.0, "Depth"), (250.0, "Result")])] + _data(126.0, 10)
+    tables, _ = pt.find_tables(pt.grid_cells(spark.createDataFrame(_lines(lines), SCHEMA)))
+    names = pt.headers(tables)
+    assert sorted((r.col, r.name, r.header_rows) for r in names.collect()) == [
+        (0, "Station", 3), (1, "Sample Depth", 3), (2, "Lead Result", 3)]
+    rows = {r.row: r.cells for r in pt.as_rows(pt.stitched(tables, names)).collect()}
+    assert sorted(rows) == list(range(10))
+    assert rows[0] == {"Station": "S0", "Sample Depth": "0.5", "Lead Result": "0.0"}
+
+
+def test_cells_keep_all_their_words(spark):
+    lines = [(98.0, [(72.0, "Station"), (160.0, "Depth"), (250.0, "Result")])] + _data(112.0, 4)
+    lines += [(163.0, [(72.0, "(again)")])]  # the second line of the cell above, set closer
+    lines += [(177.0 + 14 * r, [(72.0, f"T{r}"), (90.0, "east"), (160.0, "1.5"), (250.0, "2")]) for r in range(3)]
+    lines += [(219.0, [(72.0, "T3")])] + [(t + 121.0, c) for t, c in _data(112.0, 4)]
+    tables, _ = pt.find_tables(pt.grid_cells(spark.createDataFrame(_lines(lines), SCHEMA)))
+    first = {r.row: r.value for r in tables.collect() if r.col == 0}
+    assert [first[i] for i in range(13)] == ["Station", "S0", "S1", "S2", "S3 (again)", "T0 east", "T1 east", "T2 east",
+                                             "T3", "S0", "S1", "S2", "S3"]
+
+
+def test_running_text_is_neither_table_nor_error(spark):
+    text = "the depth of each hole was read twice and written down by hand".split()
+    words = []
+    for line in range(20):
+        x = 72.0
+        for w in text[line % 5:] + text[:line % 5]:
+            words.append(("p.pdf", 1, x, x + 5.4 * len(w), 70.0 + 14 * line, 79.0 + 14 * line, w))
+            x += 5.4 * (len(w) + 1)
+    tables, skipped = pt.find_tables(pt.grid_cells(spark.createDataFrame(words, SCHEMA)))
+    assert tables.count() == 0 and skipped.count() == 0
 
 
 def test_duplicate_names_are_renamed(spark):
