@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicprep.operators import geometry
 from civicprep.plans.feature_jobs import radon_records
+from civicprep.sources import shapefile
 from civicprep.sources.tables import read_table, save_table
 
 
@@ -41,6 +42,12 @@ def radon_tests_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.tests_by_tract(radon_records(spark, data_dir), read_table(spark, data_dir, "geo_shapes"))
 
 
+def shapefile_layer_read(spark: SparkSession, data_dir: str, layer: str = "S_FLD_HAZ_AR") -> DataFrame:
+    """Shapes and properties of one layer from every landed archive; an unreadable archive gives one error row."""
+    archives = read_table(spark, data_dir, "shape_archives").withColumnRenamed("file_path", "archive")
+    return shapefile.read_layer(archives, layer)
+
+
 FLOOD_ZONE_LOAD_SQL = """
 SELECT archive, record_no, shape AS geom,
        json_object('FLD_AR_ID', attributes.FLD_AR_ID, 'FLD_ZONE', attributes.FLD_ZONE,
