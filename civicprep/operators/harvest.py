@@ -8,8 +8,6 @@ a tiny fraction of the HTML.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable
 from urllib.parse import urljoin, urlsplit
 
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicprep.operators.numbering import prefix_offsets
+from civicprep.sources.tables import save_table
 
 ANCHOR_RE = r"(?is)<a(?=[\s>/])[^>]*>.*?</a\s*>"
 OPEN_TAG_RE = r"(?is)^<a([^>]*)>"
@@ -111,41 +110,35 @@ def file_names(links: DataFrame) -> DataFrame:
 
 Transport = Callable[[str, float], bytes]
 
-MANIFEST = T.StructType([
+LANDED = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("filename", T.StringType()),
     T.StructField("status", T.StringType()),
     T.StructField("n_bytes", T.LongType()),
-    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
     T.StructField("error", T.StringType()),
 ])
 
 
-def download(named: DataFrame, transport: Transport, landing_dir: str, timeout: float = 30.0,
+def download(named: DataFrame, transport: Transport, out_dir: str | None = None, timeout: float = 30.0,
              n_tasks: int | None = None) -> DataFrame:
-    """Fetch each URL into ``landing_dir/<filename>`` and return one manifest row per link.
+    """Fetch each URL into the table ``downloaded_files`` and return that table, one row per link.
 
-    Work is spread over ``n_tasks`` tasks (default: one per 8 links, at least
-    1). Files are written under a temporary name and renamed into place, so a
-    retried or speculative task never leaves a partial file; a failure becomes
-    a ``failed`` row carrying the first 200 characters of the error.
+    Files are landed as rows keyed by URL, so that every executor can read them,
+    a repeated task leaves no partial file, and two links with one file name
+    both keep theirs. A failure becomes a ``failed`` row carrying the error.
+    Without its ``content`` the table is the manifest. Work is spread over
+    ``n_tasks`` tasks (default: one per 8 links, at least 1).
     """
     def fetch(batches):
         for pdf in batches:
-            rows = []
             for url, name in zip(pdf["url"], pdf["filename"]):
-                path = os.path.join(landing_dir, name)
                 try:
                     data = transport(url, timeout)
-                    os.makedirs(landing_dir, exist_ok=True)
-                    tmp = f"{path}.{uuid.uuid4().hex}.part"
-                    with open(tmp, "wb") as fh:
-                        fh.write(data)
-                    os.replace(tmp, path)
-                    rows.append((url, name, "ok", len(data), path, None))
+                    row = (url, name, "ok", len(data), data, None)
                 except Exception as exc:  # any transport failure is recorded, not raised
-                    rows.append((url, name, "failed", None, None, str(exc)[:200]))
-            yield pd.DataFrame(rows, columns=[f.name for f in MANIFEST.fields])
+                    row = (url, name, "failed", None, None, str(exc))
+                yield pd.DataFrame([row], columns=LANDED.names).astype({"n_bytes": "Int64"})
 
     parts = n_tasks or max(1, 1 + named.count() // 8)
-    return named.repartition(parts, "url").mapInPandas(fetch, MANIFEST)
+    return save_table(named.repartition(parts, "url").mapInPandas(fetch, LANDED), "downloaded_files", out_dir)

@@ -5,8 +5,9 @@ reply text``, supplied by the caller (an HTTP client in production). The first
 page is requested on its own to learn how many records the service really
 returns per page (some service areas cap pages below the requested size).
 Later pages are requested in waves of ``wave`` offsets, one Spark task per
-offset, each spaced by that observed page size, so no record is skipped or
-requested twice. Paging stops at the first page that is empty, lacks
+offset, each spaced by that observed page size. After a page of another size the
+next wave starts from the records received so far, so no record is skipped or
+kept twice. Paging stops at the first page that is empty, lacks
 ``exceededTransferLimit`` or has it false; pages after it in the same wave are
 discarded. A reply without ``features`` is an error and stops the job.
 
@@ -47,7 +48,7 @@ class ServiceError(RuntimeError):
 def _status(body: str) -> tuple[int, bool]:
     doc = json.loads(body)
     if not isinstance(doc, dict) or not isinstance(doc.get("features"), list):
-        raise ServiceError(f"reply without features: {body[:200]}")
+        raise ServiceError(f"reply without features: {body}")
     return len(doc["features"]), bool(doc.get("exceededTransferLimit") is True)
 
 
@@ -91,21 +92,19 @@ def fetch_pages(
     head = first.select("n_records", "more").collect()[0]
     land(first)
     first.unpersist()
-    stride = head.n_records
-    last_page = 0
-    if head.more and stride > 0:
-        start = 1
-        while True:
-            plan = spark.range(start, start + wave, numPartitions=wave).select(
-                F.col("id").cast("int").alias("page_no"), (F.col("id") * stride).alias("offset"))
-            pages = fetch(plan).persist()
-            status = sorted((r.page_no, r.n_records, r.more) for r in pages.select("page_no", "n_records", "more").collect())
-            last = next((p for p, n, more in status if n == 0 or not more), None)
-            land(pages if last is None else pages.filter(F.col("page_no") <= last))
-            pages.unpersist()
-            if last is not None:
-                last_page = last
+    stride = received = head.n_records
+    more, last_page = head.more and stride > 0, 0
+    while more:
+        plan = spark.range(0, wave, numPartitions=wave).select(
+            (F.col("id") + last_page + 1).cast("int").alias("page_no"), (F.col("id") * stride + received).alias("offset"))
+        pages = fetch(plan).persist()
+        status = pages.select("page_no", "n_records", "more").orderBy("page_no").collect()
+        for page in status:
+            last_page, more = page.page_no, page.more and page.n_records > 0
+            received += page.n_records
+            if not more or page.n_records != stride:
                 break
-            start += wave
+        land(pages.filter(F.col("page_no") <= last_page))
+        pages.unpersist()
     landed = spark.read.parquet(table_path).filter(F.col("page_no") <= last_page)
     return landed.select(*[f.name for f in PAGE_SCHEMA.fields if f.name not in ("n_records", "more")])

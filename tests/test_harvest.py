@@ -3,6 +3,7 @@ from urllib.parse import urljoin, urlsplit
 
 import pytest
 
+from civicprep.operators import harvest
 from civicprep.plans import harvest_jobs as hj
 
 
@@ -58,3 +59,16 @@ def test_links_match_html_parser(spark, request, which):
         seg = urlsplit(url).path.split("/")[-1]
         exp = seg if seg and "." in seg else f"file_{i}{ftype}"
         assert names[url] == (i, exp)
+
+
+def test_downloads_keep_files_of_one_name_and_record_failures(spark, out_dir):
+    def transport(url, timeout):
+        if "gone" in url:
+            raise OSError("x" * 300)
+        return url.encode()
+
+    urls = ["http://a.test/1/data.csv", "http://a.test/2/data.csv", "http://a.test/gone.csv"]
+    named = spark.createDataFrame([(u, u.rsplit("/", 1)[1]) for u in urls], "url string, filename string")
+    got = {r.url: r for r in harvest.download(named, transport, out_dir).collect()}
+    assert [bytes(got[u].content).decode() for u in urls[:2]] == urls[:2]
+    assert (got[urls[2]].status, got[urls[2]].error) == ("failed", "x" * 300)
