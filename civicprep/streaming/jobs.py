@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from civicprep.operators import documents, features as ft, search, storm
 from civicprep.operators.numbering import prefix_offsets
 from civicprep.sources import keyed_table, landed_csv as lc
-from civicprep.sources.tables import materialise
+from civicprep.sources.tables import empty_frame, materialise
 
 BUCKETS = 64
 
@@ -71,6 +71,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table kept by a stream; no rows while nothing has landed."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else empty_frame(spark, schema)
+
+
+def _landed(spark: SparkSession, columns: str) -> DataFrame:
+    """A landed table without rows, to learn the columns a job makes of it."""
+    return spark.createDataFrame([], columns)
+
+
 # --- radon pages ----------------------------------------------------------------
 
 def radon_pages_stream(spark: SparkSession, pages_path: str, state_dir: str, once: bool = True):
@@ -103,8 +113,10 @@ def radon_pages_stream(spark: SparkSession, pages_path: str, state_dir: str, onc
 
 
 def radon_latest_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    pages = _landed(spark, "service string, file_path string, page_no int, fetched_at timestamp_ntz, body string")
+    records = ft.flatten(ft.feature_records(pages), ft.RADON_FIELDS, keep=["fetched_at"])
     cols = [name for _, name, _ in ft.RADON_FIELDS] + ["geometry_data", "fetched_at"]
-    return keyed_table.read_keyed(spark, f"{state_dir}/radon_latest").select(*cols)
+    return _stored(spark, f"{state_dir}/radon_latest", records.select(*cols).schema).select(*cols)
 
 
 # --- storm files ----------------------------------------------------------------
@@ -112,6 +124,11 @@ def radon_latest_table(spark: SparkSession, state_dir: str) -> DataFrame:
 ITEM_FIELDS = ("event_id", "ef_rating", "event_date", "markup_ok", "properties")
 
 
+def _points_per_file(files: DataFrame) -> DataFrame:
+    pts = storm.typed_points(storm.with_markup(storm.feature_rows(files)), keep=["file_path", "pos"])
+    return pts.groupBy("file_path").agg(F.collect_list(F.struct("pos", *ITEM_FIELDS)).alias("points"))
+
+
 def storm_files_stream(spark: SparkSession, files_path: str, state_dir: str, once: bool = True):
     """Keep one row per storm file (its parsed points) as files land; a re-landed path replaces its points."""
     target = f"{state_dir}/storm_file_points"
@@ -119,11 +136,7 @@ def storm_files_stream(spark: SparkSession, files_path: str, state_dir: str, onc
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("file_path").agg(F.max_by(F.struct("loaded_at", "body"), "loaded_at").alias("f"))
         files = latest.select("file_path", F.col("f.loaded_at").alias("loaded_at"), F.col("f.body").alias("body"))
-        items = storm.with_markup(storm.feature_rows(files))
-        pts = storm.typed_points(items, keep=["file_path", "pos"])
-        per_file = pts.groupBy("file_path").agg(
-            F.collect_list(F.struct("pos", *ITEM_FIELDS)).alias("points"))
-        rows = files.select("file_path", "loaded_at").join(per_file, "file_path", "left")
+        rows = files.select("file_path", "loaded_at").join(_points_per_file(files), "file_path", "left")
         if not rows.isEmpty():
             keyed_table.merge_latest(rows, target, "file_path", order="loaded_at", n_buckets=BUCKETS)
 
@@ -132,7 +145,8 @@ def storm_files_stream(spark: SparkSession, files_path: str, state_dir: str, onc
 
 def storm_points_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Damage points numbered over all stored files by path and array position."""
-    files = keyed_table.read_keyed(spark, f"{state_dir}/storm_file_points")
+    landed = _landed(spark, "file_path string, loaded_at timestamp_ntz, body string")
+    files = _stored(spark, f"{state_dir}/storm_file_points", _points_per_file(landed).schema)
     counts = files.select("file_path", F.coalesce(F.size("points"), F.lit(0)).alias("n")).filter("n > 0")
     offsets = prefix_offsets(counts, ["file_path"], "n").select("file_path", "offset")
     pts = files.select("file_path", F.explode("points").alias("p")).join(offsets, "file_path")
@@ -189,7 +203,9 @@ def _empty_rows(spark: SparkSession, schema: T.StructType, buckets: DataFrame) -
 
 
 def life_expectancy_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/life_expectancy").filter("source_file IS NOT NULL").drop("bucket")
+    lines = _landed(spark, "file_path string, line_no int, line string")
+    schema = lc.typed_rows(lc.parse_lines(lines, lc.LIFE_EXPECTANCY), lc.LIFE_EXPECTANCY).schema
+    return _stored(spark, f"{state_dir}/life_expectancy", schema).drop("bucket").filter("source_file IS NOT NULL")
 
 
 # --- chunk index -----------------------------------------------------------------
@@ -219,24 +235,20 @@ def chunk_index_refresh(spark: SparkSession, texts_path: str, state_dir: str,
         texts = spark.read.parquet(texts_t).join(touched, "bucket", "left_semi").select(
             "file_name", F.col("version.text").alias("text"))
         new_chunks = materialise(documents.chunks(texts, None).withColumn("bucket", _bucket("file_name")))
-        old_ids = (spark.read.parquet(chunks_t).filter("chunk_id IS NOT NULL").join(touched, "bucket", "left_semi")
-                   .select("chunk_id").distinct()
-                   if _exists(spark, chunks_t) else new_chunks.select("chunk_id").filter(F.lit(False)))
-        old_ids = materialise(old_ids)
         empty = touched.join(new_chunks.select("bucket").distinct(), "bucket", "left_anti")
         _overwrite_buckets(new_chunks.unionByName(_empty_rows(spark, new_chunks.schema, empty)), chunks_t)
         current = spark.read.parquet(chunks_t).filter("chunk_id IS NOT NULL").select("chunk_id").distinct()
-        removed = old_ids.join(current, "chunk_id", "left_anti")
-        have = (spark.read.parquet(vectors_t).filter("chunk_id IS NOT NULL").select("chunk_id")
-                if _exists(spark, vectors_t) else None)
+        # compared with what is stored, not with this batch's earlier chunks: a batch repeated after
+        # a stop between the two writes still finds the vectors it has to remove or add
+        have = materialise(vector_table(spark, state_dir).select("chunk_id"))
+        removed = materialise(have.join(current, "chunk_id", "left_anti"))
         fresh = new_chunks.select("chunk_id", "chunk_text").dropDuplicates(["chunk_id"])
-        if have is not None:
-            fresh = fresh.join(have, "chunk_id", "left_anti")
+        fresh = fresh.join(have, "chunk_id", "left_anti")
         added = search.embed(fresh, "chunk_text", embedder).select("chunk_id", "vector")
         # embedded once: the model is not called again when later steps read the vectors
         added = materialise(added.withColumn("bucket", _bucket("chunk_id")))
         changed = added.select("bucket").union(removed.select(_bucket("chunk_id").alias("bucket"))).distinct()
-        if have is not None:
+        if _exists(spark, vectors_t):
             kept = (spark.read.parquet(vectors_t).filter("chunk_id IS NOT NULL").join(changed, "bucket", "left_semi")
                     .join(removed, "chunk_id", "left_anti").select("chunk_id", "vector", "bucket"))
             merged = materialise(kept.unionByName(added))
@@ -249,9 +261,10 @@ def chunk_index_refresh(spark: SparkSession, texts_path: str, state_dir: str,
 
 
 def chunk_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    chunks = spark.read.parquet(f"{state_dir}/report_chunks").filter("file_name IS NOT NULL")
-    return chunks.select("file_name", "chunk_index", "chunk_text", "chunk_id")
+    schema = documents.chunks(_landed(spark, "file_name string, text string")).schema
+    return _stored(spark, f"{state_dir}/report_chunks", schema).select(*schema.names).filter("file_name IS NOT NULL")
 
 
 def vector_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/chunk_vectors").filter("chunk_id IS NOT NULL").drop("bucket")
+    schema = T.StructType().add("chunk_id", T.StringType()).add("vector", T.ArrayType(T.FloatType()))
+    return _stored(spark, f"{state_dir}/chunk_vectors", schema).select(*schema.names).filter("chunk_id IS NOT NULL")

@@ -1,11 +1,14 @@
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicprep.operators import documents
 from civicprep.plans import feature_jobs as fj
 from civicprep.plans import landed_jobs as lj
 from civicprep.plans import storm_jobs as stj
+from civicprep.plans import stream_jobs as sj
 from civicprep.streaming import jobs
 from tests.compare import normalised
 
@@ -71,3 +74,43 @@ def test_chunk_refresh_replaces_texts(spark, sf001, tmp_path):
     assert normalised(got.collect()) == normalised(exp.collect())
     vec_ids = {r.chunk_id for r in jobs.vector_table(spark, state).collect()}
     assert vec_ids == {r.chunk_id for r in exp.collect()}
+
+
+def test_chunk_refresh_stopped_between_its_writes(spark, tmp_path, monkeypatch):
+    # texts made up for the test
+    watched, state = str(tmp_path / "watched"), str(tmp_path / "state")
+    columns = "file_name string, extracted_at timestamp_ntz, text string"
+
+    def land(day, text):
+        rows = [("site_reports/a.md", dt.datetime(2025, 1, day), text)]
+        spark.createDataFrame(rows, columns).write.mode("append").parquet(watched)
+
+    land(1, "The first text.")
+    jobs.chunk_index_refresh(spark, watched, state)
+    land(2, "The second text.")
+    write = jobs._overwrite_buckets
+
+    def stop_before_vectors(df, path):
+        if path.endswith("chunk_vectors"):
+            raise RuntimeError("stopped")
+        write(df, path)
+
+    monkeypatch.setattr(jobs, "_overwrite_buckets", stop_before_vectors)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.chunk_index_refresh(spark, watched, state)
+    monkeypatch.setattr(jobs, "_overwrite_buckets", write)
+    jobs.chunk_index_refresh(spark, watched, state)
+    chunks = jobs.chunk_table(spark, state).collect()
+    assert [c.chunk_text for c in chunks] == ["The second text."]
+    assert [v.chunk_id for v in jobs.vector_table(spark, state).collect()] == [chunks[0].chunk_id]
+
+
+@pytest.mark.parametrize("job, table", [
+    (sj.radon_pages_stream, "feature_pages"), (sj.storm_files_stream, "storm_files"),
+    (sj.life_expectancy_stream, "landed_csv"), (sj.chunk_index_refresh, "report_texts"),
+])
+def test_streams_of_empty_sources_have_no_rows(spark, sf001, tmp_path, job, table):
+    spark.read.parquet(f"{sf001}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    empty = job(spark, str(tmp_path), out_dir=str(tmp_path / "empty"))
+    assert empty.count() == 0
+    assert empty.columns == job(spark, sf001, out_dir=str(tmp_path / "full")).columns
