@@ -10,6 +10,7 @@ Search is exact: each index partition scores its chunks against every
 question (a matrix product per Arrow batch), keeps only its own best ``k`` per
 question, and a final per-question ranking over those survivors picks the
 global top ``k``. Only ``k`` rows per question per partition are shuffled.
+Questions are sent out in blocks of fixed size, so any number of them works.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,10 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicprep.sources.tables import materialise
+
 Embedder = Callable[[list[str]], np.ndarray]
 
 TOKEN_RE = re.compile(r"\w+")
-MAX_QUESTIONS = 10_000
+BLOCK = 10_000  # questions scored in one pass over the index
 
 
 def hashed_term_vectors(texts: list[str], dim: int = 256) -> np.ndarray:
@@ -77,24 +81,32 @@ def search(
     """Top ``k`` chunks per question by cosine score; ties broken by file name and chunk index.
 
     ``questions`` has ``question_id``, ``question`` and an optional
-    ``file_name`` (null means every file). Question vectors are computed on
-    the executors; only their count-checked set is broadcast.
+    ``file_name`` (null means every file). Question vectors are computed once, on
+    the executors, and broadcast in blocks of ``BLOCK``.
     """
-    spark = index.sparkSession
     if "file_name" not in questions.columns:
         questions = questions.withColumn("file_name", F.lit(None).cast("string"))
-    qv = embed(questions.select("question_id", "question", "file_name"), "question", embedder)
-    n = qv.count()
-    if n > MAX_QUESTIONS:
-        raise ValueError(f"{n} questions exceed the broadcast limit of {MAX_QUESTIONS}; search in smaller sets")
-    rows = qv.collect()
-    q_ids = [r.question_id for r in rows]
-    q_files = [r.file_name for r in rows]
-    q_mat = np.asarray([r.vector for r in rows], dtype=np.float32).reshape(len(rows), -1)
-    bq = spark.sparkContext.broadcast((q_ids, q_files, q_mat))
+    id_type = questions.schema["question_id"].dataType
+    vectors = embed(questions.select("question_id", "question", "file_name"), "question", embedder)
+    rows = materialise(vectors.select("question_id", "file_name", "vector")).toLocalIterator()
+    partial = _best_of_block(index, list(islice(rows, BLOCK)), id_type, k)
+    while block := list(islice(rows, BLOCK)):
+        partial = partial.unionAll(_best_of_block(index, block, id_type, k))
+    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "file_name", "chunk_index")
+    ranked = partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.join(questions.select("question_id", "question"), "question_id").select(
+        "question_id", "question", "rank", "score", "file_name", "chunk_index", "chunk_text"
+    )
+
+
+def _best_of_block(index: DataFrame, questions: list, id_type: T.DataType, k: int) -> DataFrame:
+    """For each question of the block, the best ``k`` chunks of every index partition."""
+    q_mat = np.asarray([r.vector for r in questions], dtype=np.float32).reshape(len(questions), -1)
+    bq = index.sparkSession.sparkContext.broadcast(
+        ([r.question_id for r in questions], [r.file_name for r in questions], q_mat))
 
     out_schema = T.StructType([
-        T.StructField("question_id", questions.schema["question_id"].dataType),
+        T.StructField("question_id", id_type),
         T.StructField("file_name", T.StringType()),
         T.StructField("chunk_index", T.IntegerType()),
         T.StructField("chunk_text", T.StringType()),
@@ -127,12 +139,7 @@ def search(
         for j, top in best.items():
             yield top.assign(question_id=ids[j])[[f.name for f in out_schema.fields]]
 
-    partial = index.select("file_name", "chunk_index", "chunk_text", "vector").mapInPandas(score, out_schema)
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "file_name", "chunk_index")
-    ranked = partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.join(questions.select("question_id", "question"), "question_id").select(
-        "question_id", "question", "rank", "score", "file_name", "chunk_index", "chunk_text"
-    )
+    return index.select("file_name", "chunk_index", "chunk_text", "vector").mapInPandas(score, out_schema)
 
 
 def questions_frame(spark, questions: Sequence[str], file_name: str | None = None) -> DataFrame:

@@ -21,6 +21,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicprep.sources.tables import materialise
+
 # One field: runs of ordinary characters and quoted segments (which may hold
 # commas); an unterminated quote runs to the end of the line.
 FIELD_RE = r'(?:[^,"]+|"[^"]*"|"[^"]*$)*'
@@ -105,8 +107,12 @@ def typed_rows(parsed: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def load(lines: DataFrame, layout: CsvLayout) -> CsvLoad:
-    """Typed rows of every well-formed file, and the rejected files with their first bad line."""
-    parsed = parse_lines(lines, layout)
+    """Typed rows of every well-formed file, and the rejected files with their first bad line.
+
+    The lines are parsed once and stored; both results read the stored fields. They are not
+    grouped by file, so one huge file is spread over tasks.
+    """
+    parsed = materialise(parse_lines(lines, layout).drop("line"))
     rejected = (
         parsed.filter("malformed")
         .groupBy("file_path")

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civicprep.functions.chunking import split_spans
-from civicprep.operators import search
+from civicprep.operators import search, text_tables
 from civicprep.plans import report_jobs as rj
 from tests.compare import assert_same_rows
 
@@ -125,3 +125,29 @@ def test_search_keeps_ties_at_the_cut_exact(spark):
     assert first == ties[:5]
     only_f1 = [(r.file_name, r.chunk_index) for r in sorted((r for r in got if r.question_id == 2), key=lambda r: r.rank)]
     assert only_f1 == [t for t in ties if t[0] == "f1"][:5]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_station_levels_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(rj.report_station_levels(spark, data_dir), data_dir, rj.REPORT_STATION_LEVELS_SQL)
+
+
+def test_station_levels_read_only_fitting_tables(spark):
+    good = "| Result | Station |\n|:--|---|\n| 1.5 | A |\n|2|A|\n| <3 | A |\n| 4 |  |\n\ntext\n"
+    twice = "|Station|Station|Result|\n|-|-|-|\n|B|B|1|"
+    no_rule = "|station|result|\n|C|1|\n|C|2|"
+    texts = spark.createDataFrame([(good,), (good,), (good + "| station | RESULT |\n  |-|-|\n|A|-7|",), (twice,), (no_rule,),
+                                   ("",), (None,)], "text string")
+    got = text_tables.station_levels(texts).collect()
+    assert [tuple(r) for r in got] == [("A", 2, 5, 0.0, 2.0)]
+
+
+def test_search_gives_the_same_answers_in_blocks(spark, monkeypatch):
+    texts = [("a", i, f"lead in well {i} near creek {i % 3}", str(i)) for i in range(12)]
+    index = search.build_index(spark.createDataFrame(
+        texts, "file_name string, chunk_index int, chunk_text string, chunk_id string"))
+    questions = search.questions_frame(spark, [f"well {i}" for i in range(7)])
+    whole = sorted(search.search(index, questions, k=2).collect())
+    monkeypatch.setattr(search, "BLOCK", 3)
+    assert len(whole) == 14 and sorted(search.search(index, questions, k=2).collect()) == whole
