@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicprep.operators import geometry
-from civicprep.plans.feature_jobs import radon_records
+from civicprep.operators import flood_exposure, geometry
+from civicprep.plans.feature_jobs import damage_records, radon_records
 from civicprep.sources import shapefile
 from civicprep.sources.tables import read_table, save_table
 
@@ -42,6 +42,11 @@ def radon_tests_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.tests_by_tract(radon_records(spark, data_dir), read_table(spark, data_dir, "geo_shapes"))
 
 
+def building_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flood-hazard zones each surveyed building stands in, beside its estimated damage."""
+    return flood_exposure.buildings_in_zones(damage_records(spark, data_dir), read_table(spark, data_dir, "flood_shapes"))
+
+
 def shapefile_layer_read(spark: SparkSession, data_dir: str, layer: str = "S_FLD_HAZ_AR") -> DataFrame:
     """Shapes and properties of one layer from every landed archive; an unreadable archive gives one error row."""
     archives = read_table(spark, data_dir, "shape_archives").withColumnRenamed("file_path", "archive")
