@@ -53,8 +53,11 @@ def test_table_finding_shuffles_words_once(spark, sf001):
 
 def test_line_building_runs_once_per_page(spark, sf001):
     rows = pdf_tables.word_rows(_read(spark, sf001, "pdf_words"))
-    # the line fold is the only aggregate() call; it must not be copied into a filter or a lambda
-    assert _optimized(rows).count("aggregate(") == 1
+    # one fold builds the lines from the words, one numbers the rows from the gaps between lines;
+    # neither may be copied into a filter or a lambda
+    plan = _optimized(rows)
+    assert sorted(re.findall(r"aggregate\((\w+)#", plan)) == ["gaps", "words"]
+    assert plan.count("aggregate(") == 2
 
 
 def test_chunking_udf_runs_once(spark, sf001):
