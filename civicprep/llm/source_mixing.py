@@ -2,10 +2,12 @@
 
 Tokens are summed per cell, one for each combination of source, language and topic. The
 cell weights are scaled to the target shares of each margin in turn, again and again, until
-all margins fit at once. A document's probability of being sampled is its cell's weight per
-token, relative to the largest. So the sample's tokens have the target shares in expectation,
-and the cell most wanted is kept whole. All of it works on tables, so the number of
-sources may grow with the corpus.
+all margins fit at once. A budget of tokens for the whole sample turns weights into tokens. Cells
+that have fewer than they should give are kept whole, and the others are fitted again to make up
+for them. A document's probability of being sampled is the share of its cell's tokens that the
+sample takes. So the sample's tokens have the target shares in expectation, as far as there is
+text for them, and a source with a handful of documents has no say in how much of the others is
+kept. All of it works on tables, so the number of sources may grow with the corpus.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from civicprep.sources.tables import materialise, save_table
 
 UNKNOWN = "unknown"
+#: The share of all tokens, those most wanted, that together set how large a sample can be.
+SCARCE = 0.05
 
 
 def word_profile(text: Column) -> tuple[Column, Column]:
@@ -52,15 +56,20 @@ def tempered(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return seen.select(margin, (F.col("share") / F.lit(total)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, max_turns: int = 20) -> DataFrame:
+def rake(
+    cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, max_turns: int = 20, capped: bool = False
+) -> DataFrame:
     """``cells`` with ``weight``, fitted to the ``share`` of every margin in ``targets``.
 
     ``cells`` holds the margins' columns and ``n_tokens``, one row per combination. A cell
     whose value has no target, or that has no tokens, gets weight 0. Targets that the cells
     cannot meet together (a value that has no cell) are met as nearly as scaling can; after
-    ``max_turns`` the last weights stand.
+    ``max_turns`` the last weights stand. Weights start from the column ``weight`` if there is
+    one, else from the tokens. If ``capped``, no weight passes its cell's tokens.
     """
-    now = cells.withColumn("weight", F.col("n_tokens").cast("double"))
+    now = cells.withColumn("weight", F.col("weight" if "weight" in cells.columns else "n_tokens").cast("double"))
+    columns = [c for c in cells.columns if c != "weight"]
+    most = F.col("n_tokens") if capped else F.lit(float("inf"))
     for _ in range(max_turns):
         off = F.lit(0.0)
         for margin, target in targets.items():
@@ -68,9 +77,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
             scale = sums.join(target, margin).select(margin, F.when(F.col("_sum") > 0, F.col("share") / F.col("_sum")).alias("_scale"))
             now = now.join(scale, margin, "left").withColumn("_scale", F.coalesce("_scale", F.lit(0.0)))
             now = now.withColumn(f"_off_{margin}", F.when(F.col("weight") > 0, F.abs(F.col("_scale") - 1)).otherwise(0.0))
-            now = now.withColumn("weight", F.col("weight") * F.col("_scale")).drop("_scale")
+            now = now.withColumn("weight", F.least(F.col("weight") * F.col("_scale"), most)).drop("_scale")
             off = F.greatest(off, F.col(f"_off_{margin}"))
-        now = materialise(now.select(*cells.columns, "weight", off.alias("_off")))
+        now = materialise(now.select(*columns, "weight", off.alias("_off")))
         worst = now.agg(F.max("_off")).first()[0]
         now = now.drop("_off")
         if worst is None or worst <= tolerance:
@@ -78,6 +87,38 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return now
 
 
+def sample_size(weights: DataFrame) -> float:
+    """Tokens of the largest sample for which the most wanted tokens, a share ``SCARCE`` of all, just suffice.
+
+    Their mean weight per token decides, not the highest. So a cell counts by what it should
+    give to the sample, which is little for a small one however high its weight per token.
+    """
+    rate = F.col("weight") / F.col("n_tokens")
+    rows = weights.filter("weight > 0").select("n_tokens", "weight", rate.alias("rate"))
+    # rounded, so that few different rates are counted; the mean below hardly depends on where it starts
+    edge = rows.agg(F.percentile(F.exp(F.round(F.log("rate"), 2)), F.lit(1 - SCARCE), F.col("n_tokens"))).first()[0]
+    if edge is None:
+        return 0.0
+    over = F.sum(F.greatest(F.col("rate") - F.lit(edge), F.lit(0.0)) * F.col("n_tokens"))
+    total, mean = rows.agg(F.sum("weight"), F.lit(edge) + over / (F.sum("n_tokens") * SCARCE)).first()
+    return total / mean
+
+
+def affordable(cells: DataFrame, margin: str, target: DataFrame, budget: float) -> DataFrame:
+    """``target`` with each ``share`` in tokens that add up to ``budget``, none more than its value has.
+
+    What scarce values cannot give is divided among the others by their shares.
+    """
+    rows = cells.groupBy(margin).agg(F.sum("n_tokens").alias("n")).join(target, margin).filter("n > 0 and share > 0")
+    rows, factor = materialise(rows.select(margin, "n", "share")), 0.0
+    while True:
+        whole = F.col("share") * F.lit(factor) >= F.col("n")
+        given, shares = rows.agg(F.sum(F.when(whole, F.col("n"))), F.sum(F.when(~whole, F.col("share")))).first()
+        if not shares or (budget - (given or 0)) / shares <= factor * (1 + 1e-9):
+            return rows.select(margin, F.when(whole, F.col("n")).otherwise(F.col("share") * F.lit(factor)).alias("share"))
+        factor = (budget - (given or 0)) / shares
+
+
 def mix(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -87,13 +128,16 @@ def mix(
     topic_col: str | None = None,
     power: float = 0.7,
     targets: dict[str, DataFrame] | None = None,
+    budget: float | None = None,
     seed: int = 1,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Per row of ``docs``: id, ``source``, ``lang``, ``topic``, ``n_tokens``, ``probability`` and ``sampled``.
 
     ``targets`` maps ``source``, ``lang`` and ``topic`` to tables of a value and its ``share``;
-    a margin without one is evened out by :func:`tempered`. Whether a document is sampled
+    a margin without one is evened out by :func:`tempered`. ``budget`` is the number of tokens to
+    sample, by default :func:`sample_size`. Sources, languages and topics with fewer tokens than
+    their share of it are kept whole. Whether a document is sampled
     depends on a hash of its id and ``seed``, so a repeated or resumed run samples the same
     ones. A null or empty source, language or topic counts as ``unknown``. Documents without
     a word have probability 0. No rows give no rows.
@@ -107,10 +151,17 @@ def mix(
     )
     rows = rows if topic_col else materialise(with_topics(rows))
     cells = materialise(rows.groupBy(*margins).agg(F.sum("n_tokens").alias("n_tokens")))
-    weights = rake(cells, {m: (targets or {}).get(m) or tempered(cells, m, power) for m in margins})
-    rates = weights.select(*margins, F.when(F.col("n_tokens") > 0, F.col("weight") / F.col("n_tokens")).otherwise(0.0).alias("rate"))
-    highest = rates.agg(F.max("rate")).first()[0] or 1.0
-    rates = rates.select(*margins, (F.col("rate") / F.lit(highest)).alias("probability"))
+    shares = {m: (targets or {}).get(m) or tempered(cells, m, power) for m in margins}
+    weights = rake(cells, shares)
+    budget = sample_size(weights) if budget is None else budget
+    total = weights.agg(F.sum("weight")).first()[0] or 1.0
+    weights = weights.withColumn("weight", F.col("weight") * F.lit(budget / total))
+    if not weights.filter("weight > n_tokens").isEmpty():
+        wanted = weights.filter("weight > 0")
+        weights = rake(weights, {m: affordable(wanted, m, shares[m], budget) for m in margins}, capped=True)
+    # the fit ends within a thousandth of its targets, so that near all tokens means all
+    taken = F.when(F.col("weight") >= F.col("n_tokens") * 0.999, 1.0).otherwise(F.col("weight") / F.col("n_tokens"))
+    rates = weights.select(*margins, F.when(F.col("n_tokens") > 0, taken).otherwise(0.0).alias("probability"))
     # a stored table has a known size, by which Spark decides whether it can be sent to every task
     rates = save_table(rates, f"mixing_rates_{uuid.uuid4().hex}", out_dir)
     drawn = F.pmod(F.xxhash64("id", F.lit(f"sample {seed}")), F.lit(1 << 40)) / float(1 << 40)

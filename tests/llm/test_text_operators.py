@@ -183,6 +183,27 @@ def test_mix_meets_the_targets(spark):
     assert source_mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_a_tiny_source_or_language_hardly_changes_the_mix(spark):
+    rows = [(i, "one two three four five " * (20 + i % 4), "en" if i % 3 else "de", f"s{(i * i) % 5}") for i in range(900)]
+    schema = "doc_id int, text string, lang string, source string"
+
+    def kept(*more):
+        mixed = source_mixing.mix(spark.createDataFrame([*rows, *more], schema))
+        return {r.doc_id: r.probability for r in mixed.collect()}
+
+    usual, tiny = kept(), kept((900, "one two three", "en", "new"), (901, "one two three", None, "s1"))
+    assert tiny[900] == tiny[901] == 1.0
+    assert math.isclose(sum(usual.values()), sum(tiny[i] for i in usual), rel_tol=0.03)
+
+
+def test_mix_keeps_to_a_budget(spark):
+    rows = [(i, "one two three four", "en", "large" if i % 10 else "small") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    even = {"source": spark.createDataFrame([("large", 0.5), ("small", 0.5)], "source string, share double")}
+    sums = source_mixing.mix(docs, targets=even, budget=1000).groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("probability")))
+    assert {k: round(n) for k, n in sums.collect()} == {"small": 200, "large": 800}
+
+
 def test_token_rollup_is_idempotent_and_takes_back(spark, texts, out_dir):
     counts = token_counts.count(docs_of(spark, texts))
     rollup = f"{out_dir}/rollup"
