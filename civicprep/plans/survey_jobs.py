@@ -85,7 +85,10 @@ GROUP BY ALL
 
 def survey_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts widened to one summed column per variable code, per place and date."""
-    return survey.pivot_wide(_facts(spark, data_dir))
+    facts = _facts(spark, data_dir)
+    # Spark's own search for the codes ends in an error above spark.sql.pivotMaxValues of them
+    codes = facts.select("variable").filter("variable is not null").distinct().collect()
+    return survey.pivot_wide(facts, labels=[r.variable for r in codes])
 
 
 def survey_label_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,18 @@ def test_pivot_is_sorted_and_sums(spark):
     assert out.columns == ["geo_id", "date", "a", "b"]
     got = {r.geo_id: (r.a, r.b) for r in out.collect()}
     assert got == {"g": (5.0, 1.0), "h": (None, None)}
+
+
+def test_pivot_takes_any_number_of_variables(spark, out_dir):
+    schema = "geo_id string, variable string, date date, value double"
+    facts = spark.range(12).selectExpr("'g' geo_id", "concat('v', id + 10) variable", "date'2020-12-31' date", "double(id) value")
+    facts.write.parquet(f"{out_dir}/many/survey_facts.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{out_dir}/none/survey_facts.parquet")
+    spark.conf.set("spark.sql.pivotMaxValues", "5")
+    try:
+        wide = sj.survey_pivot_wide(spark, f"{out_dir}/many")
+        assert wide.columns == ["geo_id", "date", *(f"v{i}" for i in range(10, 22))]
+        assert wide.first()[2:] == tuple(float(i) for i in range(12))
+        assert sj.survey_pivot_wide(spark, f"{out_dir}/none").columns == ["geo_id", "date"]
+    finally:
+        spark.conf.unset("spark.sql.pivotMaxValues")
