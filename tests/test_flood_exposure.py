@@ -53,6 +53,17 @@ def test_zones_of_made_up_buildings(spark):
                    (5, None, None)]
 
 
+def test_where_a_ring_starts_and_its_direction_change_nothing(spark):
+    corners = [[10.01, 45.02], [10.03, 45.02], [10.03, 45.01], [10.01, 45.01]]
+    rings = [(corners[i:] + corners[:i])[::step] for i in range(4) for step in (1, -1)]
+    rows = [(i, 1, None, json.dumps({"rings": [[*r, r[0]]]})) for i, r in enumerate(rings)]
+    buildings = spark.createDataFrame(rows, "fid long, damaged int, damage_pct_0m decimal(12,6), geometry_data string")
+    shape = wkb.geojson_wkb({"type": "Polygon", "coordinates": [_square(10.02, 45.0, 0.1)]})[0]
+    records = spark.createDataFrame([("z", "S_FLD_HAZ_AR", 0, shape, ("AE", "T"))], "archive string, layer string, record_no long, shape binary, attributes struct<FLD_ZONE string, SFHA_TF string>")
+    found = flood_exposure.buildings_in_zones(buildings, records).collect()
+    assert sorted((r.fid, r.zones, r.in_hazard_area) for r in found) == [(i, ["AE"], True) for i in range(8)]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_zones_match_a_test_of_every_pair(spark, request, which):
     data_dir = request.getfixturevalue(which)
