@@ -18,6 +18,7 @@ from civicprep.llm import (
     language_id,
     line_dedup,
     quality_rules,
+    secret_scan,
     simhash,
     source_mixing,
     token_counts,
@@ -101,3 +102,12 @@ def token_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     rollup = output_path(spark, f"token_rollup_{uuid.uuid4().hex}", out_dir)
     token_counts.commit(rollup, "documents", token_counts.changes(None, token_counts.count(read_table(spark, data_dir, "documents"))))
     return token_counts.totals(spark, rollup)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each unsigned kind every document holds, and where all its secrets stand."""
+    found = secret_scan.find(read_table(spark, data_dir, "documents"))
+    plain = ("assign", "access", "hex")
+    counts = [F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in plain]
+    unsigned = secret_scan.listed(F.filter("spans", lambda x: x["kind"].isin(*plain)))
+    return found.select("doc_id", *counts, F.sha2(unsigned, 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
