@@ -1,4 +1,4 @@
-"""Whether two areas of the plane meet, each given by its rings.
+"""Areas of the plane, each given by its rings: whether two meet, and how much of some lies in others.
 
 An area is filled by the even-odd rule over all its rings, so holes are outside
 and neither the order nor the direction of rings matters. Edges belong to it.
@@ -52,3 +52,75 @@ def areas_meet(a: Rings, b: Rings) -> bool:
     # without a meeting of edges, every ring lies wholly inside or outside the other area
     return (_edges_meet(ea, eb) if len(ea[0]) <= len(eb[0]) else _edges_meet(eb, ea)) or any(
         _inside(r[0], eb) for r in a) or any(_inside(r[0], ea) for r in b)
+
+
+def edge_table(rings: Rings) -> np.ndarray:
+    """All edges as rows ``x1, y1, x2, y2`` with ``x1 <= x2``; upright edges enclose nothing and are left out."""
+    rings = [r for r in rings if len(r)]
+    if not rings:
+        return np.empty((0, 4))
+    edges = np.hstack(_edges(rings)).astype(float)
+    edges = edges[edges[:, 0] != edges[:, 2]]
+    swap = edges[:, 0] > edges[:, 2]
+    edges[swap] = edges[swap][:, [2, 3, 0, 1]]
+    return edges
+
+
+def _heights(edges: np.ndarray, x: np.ndarray) -> np.ndarray:
+    x1, y1, x2, y2 = edges.T
+    return y1 + (x - x1) * (y2 - y1) / (x2 - x1)
+
+
+def _active(edges: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (slab, edge) for every edge that runs through a slab between two neighbouring cuts."""
+    low, high = np.searchsorted(cuts, np.clip(edges[:, [0, 2]], cuts[0], cuts[-1])).T
+    spans = high - low
+    edge = np.repeat(np.arange(len(edges)), spans)
+    slab = np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans) + np.repeat(low, spans)
+    return slab, edge
+
+
+def _crossings(edges: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Where edges cross each other between two neighbouring cuts."""
+    slab, edge = _active(edges, cuts)
+    left, right = _heights(edges[edge], cuts[slab]), _heights(edges[edge], cuts[slab + 1])
+    order = np.lexsort((right, left, slab))
+    slab, left, right = slab[order], left[order], right[order]
+    # edges of a slab that stand in the same order on both sides don't cross
+    mixed = np.unique(slab[1:][(slab[1:] == slab[:-1]) & (right[1:] < right[:-1])])
+    found = [np.empty(0)]
+    for s, a, b in zip(mixed, np.searchsorted(slab, mixed), np.searchsorted(slab, mixed, "right")):
+        gap_left, gap_right = np.subtract.outer(left[a:b], left[a:b]), np.subtract.outer(right[a:b], right[a:b])
+        cross = (gap_left < 0) & (gap_right > 0)
+        part = gap_left[cross] / (gap_left[cross] - gap_right[cross])
+        found.append(cuts[s] + part * (cuts[s + 1] - cuts[s]))
+    return np.concatenate(found)
+
+
+def covered_area(edges: np.ndarray, shape: np.ndarray, cover: np.ndarray, x_from: float, x_to: float) -> tuple[float, float]:
+    """Area of the union of some shapes between two values of x, and how much of it lies in the union of others.
+
+    ``edges`` holds the edges of all shapes (:func:`edge_table`), ``shape`` the shape's number for each and
+    ``cover`` whether that shape belongs to the others. The strip is cut at every corner and every crossing.
+    Between two cuts the edges keep their order and the length covered on an upright line
+    changes evenly, so the line in the middle gives the exact area.
+    """
+    inside = (edges[:, 0] < x_to) & (edges[:, 2] > x_from)
+    edges, shape, cover = edges[inside], shape[inside], cover[inside]
+    if not len(edges) or x_from >= x_to:
+        return 0.0, 0.0
+    cuts = np.unique(np.clip(np.r_[edges[:, 0], edges[:, 2], x_from, x_to], x_from, x_to))
+    cuts = np.unique(np.r_[cuts, np.clip(_crossings(edges, cuts), x_from, x_to)])
+    slab, edge = _active(edges, cuts)
+    height = _heights(edges[edge], (cuts[slab] + cuts[slab + 1]) / 2)
+    # from below, the edges of one shape lead into it and out of it by turns
+    order = np.lexsort((height, shape[edge], slab))
+    slab, edge, height = slab[order], edge[order], height[order]
+    first = np.flatnonzero(np.r_[True, (slab[1:] != slab[:-1]) | (shape[edge][1:] != shape[edge][:-1])])
+    place = np.arange(len(slab)) - np.repeat(first, np.diff(np.r_[first, len(slab)]))
+    step = np.where(place % 2 == 0, 1, -1)
+    order = np.lexsort((height, slab))
+    slab, height, step, cover = slab[order], height[order], step[order], cover[edge][order]
+    within, covered = np.cumsum(np.where(cover, 0, step))[:-1] > 0, np.cumsum(np.where(cover, step, 0))[:-1] > 0
+    piece = np.diff(height) * (cuts[slab + 1] - cuts[slab])[:-1] * (slab[1:] == slab[:-1])
+    return float(piece[within].sum()), float(piece[within & covered].sum())

@@ -47,6 +47,12 @@ def building_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return flood_exposure.buildings_in_zones(damage_records(spark, data_dir), read_table(spark, data_dir, "flood_shapes"))
 
 
+def tract_flood_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each tract's land that lies in a special flood-hazard area, and how many such areas touch it."""
+    outlines = geometry.tract_outlines(read_table(spark, data_dir, "geo_shapes"))
+    return flood_exposure.hazard_shares(outlines, read_table(spark, data_dir, "flood_shapes"))
+
+
 def shapefile_layer_read(spark: SparkSession, data_dir: str, layer: str = "S_FLD_HAZ_AR") -> DataFrame:
     """Shapes and properties of one layer from every landed archive; an unreadable archive gives one error row."""
     archives = read_table(spark, data_dir, "shape_archives").withColumnRenamed("file_path", "archive")
