@@ -46,6 +46,12 @@ def _meet(rings: pd.Series, shapes: pd.Series) -> pd.Series:
     ], dtype=bool)
 
 
+@F.pandas_udf(T.BooleanType())
+def _rings_meet(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([polygons.areas_meet(*([np.array([p[:2] for p in ring], dtype=float).reshape(-1, 2) for ring in rings] for rings in pair))
+                      for pair in zip(a, b)], dtype=bool)
+
+
 def _in_cells(boxes: DataFrame, cell: float) -> DataFrame:
     """One row per grid cell a box touches, with the box's lowest cell as ``x0`` and ``y0``."""
     b = boxes.withColumns({"x0": F.floor(F.col("min_x") / cell), "y0": F.floor(F.col("min_y") / cell)})
@@ -102,6 +108,19 @@ def buildings_in_zones(buildings: DataFrame, records: DataFrame, layer: str = "S
     )
 
 
+def buildings_in_outlines(buildings: DataFrame, outlines: DataFrame, cell: float = CELL) -> DataFrame:
+    """``buildings`` that share a point with one of the ``outlines`` (``rings``), each row once."""
+    ids = F.sha2("geometry_data", 256)
+    shapes = materialise(buildings.select(ids.alias("id"), building_rings(F.col("geometry_data")).alias("rings"))
+                         .filter("rings is not null").dropDuplicates(["id"]))
+    places = materialise(outlines.select(F.sha2(F.to_json("rings"), 256).alias("id"), "rings").dropDuplicates(["id"]))
+    boxes = [f.select("id", *_box_of(F.col("rings"))).filter("min_x is not null") for f in (shapes, places)]
+    near = near_boxes(*boxes, cell).join(shapes.select(F.col("id").alias("a"), F.col("rings").alias("mine")), "a")
+    near = near.join(places.select(F.col("id").alias("b"), "rings"), "b")
+    met = near.filter(_rings_meet("mine", "rings")).select("a").distinct()
+    return buildings.join(met, ids == F.col("a"), "left_semi")
+
+
 @F.pandas_udf(T.BinaryType())
 def _packed_outline(rings: pd.Series) -> pd.Series:
     """An outline's edges as packed numbers."""

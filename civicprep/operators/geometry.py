@@ -153,11 +153,23 @@ def tests_by_tract(radon: DataFrame, shapes: DataFrame, cell: float = 0.05) -> D
     )
 
 
+def place_outlines(shapes: DataFrame, which: Column) -> DataFrame:
+    """Outlines of some places as rings: ``coordinates_geojson`` rows that hold a Polygon or MultiPolygon."""
+    return shapes.filter((F.col("relationship_type") == "coordinates_geojson") & which).select(
+        "geo_id", outline_rings(F.col("value")).alias("rings")
+    ).filter(F.col("rings").isNotNull())
+
+
 def tract_outlines(shapes: DataFrame) -> DataFrame:
-    """Tract outlines as rings: ``coordinates_geojson`` rows of tract keys with a Polygon or MultiPolygon."""
-    return shapes.filter(
-        (F.col("relationship_type") == "coordinates_geojson") & geokeys.is_tract("geo_id")
-    ).select("geo_id", outline_rings(F.col("value")).alias("rings")).filter(F.col("rings").isNotNull())
+    """Outlines of all census tracts."""
+    return place_outlines(shapes, geokeys.is_tract("geo_id"))
+
+
+def rows_in_outlines(rows: DataFrame, x: str, y: str, outlines: DataFrame) -> DataFrame:
+    """``rows`` whose point lies in an outline or on its edge, each once, without the columns ``x`` and ``y``."""
+    points = rows.select(F.col(x).alias("px"), F.col(y).alias("py")).filter("px is not null and py is not null").distinct()
+    inside = points_in_outlines(points, outlines).select(F.col("px").alias(x), F.col("py").alias(y)).distinct()
+    return rows.join(inside, [x, y], "left_semi").drop(x, y)
 
 
 def damage_by_tract(points: DataFrame, shapes: DataFrame, cell: float = 0.05) -> DataFrame:

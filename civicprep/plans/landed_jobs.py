@@ -19,15 +19,24 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_csv")
 
 
-def _load_and_write(spark, data_dir, layout: lc.CsvLayout, out_dir: str | None) -> DataFrame:
-    result = lc.load(_lines(spark, data_dir), layout)
-    save_table(result.rejected, f"{layout.name}_rejected_files", out_dir)
-    rows = with_comments(result.rows, lc.comments_of(layout))
+def _commented(rows: DataFrame, layout: lc.CsvLayout) -> DataFrame:
+    """Loaded rows with their columns' comments and the mark of the key column."""
+    rows = with_comments(rows, lc.comments_of(layout))
     if layout.key:
-        key_field = rows.schema[layout.key]
-        meta = dict(key_field.metadata, primary_key=True)
+        meta = dict(rows.schema[layout.key].metadata, primary_key=True)
         rows = rows.withColumn(layout.key, rows[layout.key].alias(layout.key, metadata=meta))
-    return save_table(rows, layout.name, out_dir)
+    return rows
+
+
+def _load_and_write(spark, data_dir, layout: lc.CsvLayout, out_dir: str | None) -> DataFrame:
+    result = lc.load(_lines(spark, data_dir), layout)
+    save_table(result.rejected, f"{layout.name}_rejected_files", out_dir, f"Landed files that were rejected: {layout.table_comment}")
+    return save_table(_commented(result.rows, layout), layout.name, out_dir, layout.table_comment)
+
+
+def loaded_rows(spark: SparkSession, data_dir: str, layout: lc.CsvLayout) -> DataFrame:
+    """The rows a load would write, with their comments."""
+    return _commented(_rows(spark, data_dir, layout), layout)
 
 
 def life_expectancy_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

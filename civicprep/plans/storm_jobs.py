@@ -68,12 +68,16 @@ def damage_severity_by_description(spark: SparkSession, data_dir: str, model: sc
     return save_table(scores, "damage_severity_by_description", out_dir)
 
 
-def storm_damage_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Damage points, events, deaths, injuries and strongest rating inside each tract outline."""
+def located_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed damage points with their longitude ``px`` and latitude ``py``."""
     is_point = F.try_variant_get("feature", "$.geometry.type", "string") == "Point"
     items = _items(spark, data_dir).withColumns({
         "px": F.when(is_point, F.try_variant_get("feature", "$.geometry.coordinates[0]", "double")),
         "py": F.when(is_point, F.try_variant_get("feature", "$.geometry.coordinates[1]", "double")),
     })
-    points = storm.typed_points(items, keep=["px", "py"])
-    return geometry.damage_by_tract(points, read_table(spark, data_dir, "geo_shapes"))
+    return storm.typed_points(items, keep=["px", "py"])
+
+
+def storm_damage_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage points, events, deaths, injuries and strongest rating inside each tract outline."""
+    return geometry.damage_by_tract(located_points(spark, data_dir), read_table(spark, data_dir, "geo_shapes"))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from civicprep.sources import versions
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one landed table; filters and projections are pushed to Parquet."""
@@ -56,30 +57,19 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
-def save_table(
-    df: DataFrame,
-    name: str,
-    out_dir: str | None = None,
-    partition_by: list[str] | None = None,
-    mode: str = "overwrite",
-) -> DataFrame:
-    """Write ``df`` as the table ``name``, rebuilt whole, and return the written copy.
-
-    Spark's commit protocol only publishes the files when every task has
-    finished, so a failed job never leaves a partial table visible. Reading the
-    result back also cuts the lineage, so later stages and retries start from
-    the stored files instead of recomputing the whole plan.
+def save_table(df: DataFrame, name: str, out_dir: str | None = None, comment: str = "") -> DataFrame:
+    """Write ``df`` as the table ``name``, replacing an earlier one in one step, and return the written copy.
 
-    Without ``out_dir`` every call writes to a place of its own, so a later run, on this or
-    other data, never takes away the files behind an earlier result.
+    A failed job never leaves a partial table visible, and a result returned before stays readable
+    (see :mod:`civicprep.sources.versions`). Reading the result back also cuts the lineage, so later stages
+    and retries start from the stored files instead of recomputing the whole plan.
     """
-    spark = df.sparkSession
-    path = output_path(spark, name if out_dir else f"{name}_{uuid.uuid4().hex}", out_dir)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    return versions.replace_table(df, output_path(df.sparkSession, name, out_dir), comment)
+
+
+def saved_table(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
+    """The table that the last :func:`save_table` under this name wrote."""
+    return versions.read(spark, output_path(spark, name, out_dir))
 
 
 def materialise(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civicprep.functions.chunking import split_spans
 from civicprep.operators import search, text_tables
 from civicprep.plans import report_jobs as rj
+from civicprep.sources.tables import saved_table
 from tests.compare import assert_same_rows
 
 
@@ -94,7 +95,7 @@ def test_report_chunks_properties(spark, request, which, out_dir):
 
 def test_search_is_exact_and_filters(spark, sf001, out_dir):
     res = rj.chunk_search(spark, sf001, out_dir=out_dir).collect()
-    index = spark.read.parquet(f"{out_dir}/chunk_index").collect()
+    index = saved_table(spark, "chunk_index", out_dir).collect()
     qs = search.hashed_term_vectors(list(rj.DEFAULT_QUESTIONS))
     for qi, q in enumerate(qs, start=1):
         scored = sorted(((-float(sum(a * b for a, b in zip(r.vector, q))), r.file_name, r.chunk_index) for r in index))
