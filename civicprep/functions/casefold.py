@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters whose simple folding is neither their full folding nor their lower case.
-EXCEPTIONS = {"ﬅ": "ﬆ", "ΐ": "ΐ", "ΰ": "ΰ"}
+EXCEPTIONS = {"\ufb05": "\ufb06", "\u1fd3": "\u0390", "\u1fe3": "\u03b0"}
 
 
 def _folded(c: str) -> str:

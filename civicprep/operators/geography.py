@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions import geokeys
+from civicprep.functions.casefold import fold
 
 GEOJSON_OUTLINE = "coordinates_geojson"
 
 
 def place_search(places: DataFrame, q: str) -> DataFrame:
-    """Places whose name contains ``q`` ignoring letter case.
+    """Places whose name contains ``q``, ignoring letter case as Unicode simple case folding does.
 
-    ``q`` is a plain substring (``%`` and ``_`` are ordinary characters), so the
-    test is ``contains`` over lower-cased text rather than a LIKE pattern.
+    ``q`` is a plain substring: ``%`` and ``_`` are ordinary characters.
     """
-    # Greek writes its small sigma in another form at the end of a word
-    folded = lambda text: F.translate(F.lower(text), "ς", "σ")
-    hit = folded(F.col("geo_name")).contains(folded(F.lit(q)))
+    hit = fold(F.col("geo_name")).contains(fold(F.lit(q)))
     return places.filter(F.col("geo_name").isNotNull() & hit).select("geo_id", "geo_name", "level")
 
 

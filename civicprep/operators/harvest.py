@@ -1,14 +1,12 @@
 """Data-file links from landed web pages, their landing names, and downloads.
 
-Anchors are found with regular expressions inside the JVM; only the links
-that pass the token and extension filter go through the small Python helper
-that resolves relative references (``urllib.parse.urljoin``), so the UDF sees
-a tiny fraction of the HTML.
+Pages are read tag by tag, so comments, quoted signs and anchors that are never closed don't
+mislead the search. Pages that don't hold the wanted text at all are left out before that, inside the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
@@ -16,20 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicprep.functions.anchors import anchors as read_anchors
+from civicprep.functions.anchors import decoded
 from civicprep.operators.numbering import prefix_offsets
 from civicprep.sources.tables import save_table
 
-ANCHOR_RE = r"(?is)<a(?=[\s>/])[^>]*>.*?</a\s*>"
-OPEN_TAG_RE = r"(?is)^<a([^>]*)>"
-INNER_RE = r"(?is)^<a[^>]*>(.*)</a\s*>$"
-HREF_RE = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-HAS_HREF_RE = r"(?is)(?:^|\s)href\s*="
+ANCHORS = "page_url string, pos int, href string, link_text string"
 
 
 def _absolute(base: str | None, href: str | None) -> str | None:
-    """``href`` seen from ``base``; None if either is missing or malformed."""
+    """``href``, as written in a page, seen from ``base``; None if either is missing or malformed."""
     try:
-        return urljoin(base, href) if isinstance(base, str) and isinstance(href, str) else None
+        return urljoin(base, decoded(href).strip()) if isinstance(base, str) and isinstance(href, str) else None
     except ValueError:
         return None
 
@@ -53,33 +49,25 @@ def last_path_segment(url: pd.Series) -> pd.Series:
 
 
 def anchors(pages: DataFrame) -> DataFrame:
-    """Every ``<a>`` element with an ``href`` attribute: page, position, raw href and text."""
-    # the outer generator keeps the optimizer from adding a size filter that would scan
-    # every page's HTML a second time; the null row of a page without anchors is dropped
-    a = pages.select(
-        F.col("url").alias("page_url"),
-        F.posexplode_outer(F.regexp_extract_all("html", F.lit(ANCHOR_RE), 0)).alias("pos", "anchor"),
-    ).filter(F.col("pos").isNotNull())
-    attrs = F.regexp_extract("anchor", OPEN_TAG_RE, 1)
-    href = F.coalesce(
-        *[F.when(F.regexp_extract(attrs, HREF_RE, i) != "", F.regexp_extract(attrs, HREF_RE, i)) for i in (1, 2, 3)],
-        F.lit(""),
-    )
-    inner = F.regexp_extract("anchor", INNER_RE, 1)
-    text = F.regexp_replace(F.regexp_replace(inner, r"<[^>]*>", ""), r"^\s+|\s+$", "")
-    return a.filter(attrs.rlike(HAS_HREF_RE)).select("page_url", "pos", href.alias("href"), text.alias("link_text"))
+    """Every ``<a>`` element with an ``href`` attribute: page, position, href as written, and text."""
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            found = [(url, *anchor) for url, page in zip(part["url"], part["html"]) for anchor in read_anchors(page)]
+            yield pd.DataFrame(found, columns=["page_url", "pos", "href", "link_text"])
+
+    return pages.select("url", "html").mapInPandas(run, ANCHORS)
 
 
 def data_links(pages: DataFrame, token: str = "LIFE_EXPECTANCY", extension: str = ".CSV") -> DataFrame:
     """Links whose upper-cased href holds ``token`` and ``extension``, one per absolute URL.
 
-    The first occurrence (by page URL, then position) of a URL keeps its text.
-    Columns: page_url, pos, link_text, url, file_type.
+    The first occurrence (by page URL, then position) of a URL keeps its text. Links that can't be
+    resolved are left out. Columns: page_url, pos, link_text, url, file_type.
     """
-    a = anchors(pages)
-    up = F.upper("href")
-    a = a.filter(up.contains(token) & up.contains(extension))
-    a = a.withColumn("url", resolve_url(F.col("page_url"), F.col("href")))
+    wanted = lambda c: F.upper(c).contains(token) & F.upper(c).contains(extension)
+    a = anchors(pages.filter(wanted("html"))).filter(wanted("href"))
+    a = a.withColumn("url", resolve_url(F.col("page_url"), F.col("href"))).filter("url is not null")
     first = a.groupBy("url").agg(F.min_by(F.struct("page_url", "pos", "link_text"), F.struct("page_url", "pos")).alias("f"))
     return first.select(
         F.col("f.page_url").alias("page_url"), F.col("f.pos").alias("pos"), F.col("f.link_text").alias("link_text"),

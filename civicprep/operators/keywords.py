@@ -77,6 +77,8 @@ def search(spark: SparkSession, path: str, questions: Sequence[str], k: int = 5)
     lower file name comes first, then the earlier section. Sections without any of the terms are left out.
     """
     total = versions.read(spark, f"{path}/totals").first()
+    if not total.n_sections:
+        return spark.createDataFrame([], "question string, rank int, file_name string, section_text string, score double")
     # as many rows as the questions have words
     asked = question_terms(spark, questions).withColumn("bucket", _bucket("term", total.n_buckets)).collect()
     wanted = {r.term for r in asked}

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.operators import documents, pdf_tables, search, text_tables
+from civicprep.operators import documents, keywords, pdf_tables, search, text_tables
 from civicprep.sources import pdf_pages
-from civicprep.sources.tables import materialise, read_table, save_table
+from civicprep.sources.tables import materialise, output_path, read_table, save_table, source_tag
 
 # Sample questions over the site clean-up reports; callers pass their own.
 DEFAULT_QUESTIONS = (
@@ -16,6 +16,8 @@ DEFAULT_QUESTIONS = (
     "How many cubic yards of soil were excavated and removed?",
 )
 
+KEYWORD_QUESTIONS = ("What are the contamination levels in the north county site?", "radium in creek sediment")
+
 
 def report_page_words(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = (262, 502)) -> DataFrame:
     """Words and characters per report page in a half-open page range."""
@@ -53,6 +55,24 @@ def chunk_search(spark: SparkSession, data_dir: str, questions=DEFAULT_QUESTIONS
     return search.search(index, search.questions_frame(spark, list(questions), file_name), embedder, k)
 
 
+def keyword_index_build(spark: SparkSession, data_dir: str, folder: str = "site_reports/", out_dir: str | None = None) -> str:
+    """Write the keyword index over the reports' sections and return its folder, for :func:`civicprep.operators.keywords.search`."""
+    texts = read_table(spark, data_dir, "report_texts").filter(F.col("file_name").startswith(folder))
+    path = output_path(spark, f"report_keywords_{source_tag(data_dir + folder)}", out_dir)
+    keywords.build(texts, path)
+    return path
+
+
+def report_keyword_search(spark: SparkSession, data_dir: str, questions=KEYWORD_QUESTIONS, folder: str = "site_reports/", k: int = 5,
+                          out_dir: str | None = None) -> DataFrame:
+    """The report sections that match the words of each question best.
+
+    Builds the index first. To put more questions to the same reports, build it once with
+    :func:`keyword_index_build` and search there.
+    """
+    return keywords.search(spark, keyword_index_build(spark, data_dir, folder, out_dir), questions, k)
+
+
 def _tables(words: DataFrame, pages: tuple[int, int] | None) -> tuple[DataFrame, DataFrame]:
     return pdf_tables.find_tables(pdf_tables.grid_cells(documents.page_range(words, pages)))
 

@@ -48,10 +48,10 @@ def current(spark: SparkSession, path: str) -> Version | None:
     return Version(**{k: tuple(v) if isinstance(v, list) else v for k, v in entry.items()})
 
 
-def write_part(df: DataFrame, path: str) -> str:
+def write_part(df: DataFrame, path: str, *partition_by: str) -> str:
     """Write rows into a new data folder of the table, which no version names yet, and return the folder's name."""
     part = uuid.uuid4().hex
-    df.write.parquet(f"{path}/data/{part}")
+    df.write.partitionBy(*partition_by).parquet(f"{path}/data/{part}")
     _written.setdefault(path, set()).add(part)
     return part
 

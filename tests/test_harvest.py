@@ -3,6 +3,7 @@ from urllib.parse import urljoin, urlsplit
 
 import pytest
 
+from civicprep.functions import anchors
 from civicprep.operators import harvest
 from civicprep.plans import harvest_jobs as hj
 
@@ -61,6 +62,26 @@ def test_links_match_html_parser(spark, request, which):
         assert names[url] == (i, exp)
 
 
+@pytest.mark.parametrize("page, found", [
+    ('<a name="top"><a href="x.csv">One</a>', [("x.csv", "One")]),
+    ('<A HREF = x.csv class=y>One<br>two <b>&amp;</b> 3</A>', [("x.csv", "Onetwo & 3")]),
+    ("<!-- <a href='no.csv'>no</a> --><a title='a > b href=no' href='x.csv'>One<!-- no --></a>", [("x.csv", "One")]),
+    ('<a href="a.csv">One <a href="b.csv"> Two', [("a.csv", "One"), ("b.csv", "Two")]),
+    ('<a href>One</a><abbr href="no">no</abbr><a data-href="no">no</a>', [("", "One")]),
+    ("", []), (None, []),
+])
+def test_anchors_of_unusual_pages(page, found):
+    assert [a[1:] for a in anchors.anchors(page)] == found
+
+
+def test_hrefs_are_decoded_and_malformed_links_left_out(spark):
+    page = """<a href="f?a=1&amp;copy=2&copy=3#L_X.CSV">One</a> <a href="http://[L_X.csv">bad</a> <a href="//[/L_X.csv">bad too</a>
+        <a href="L&#95;X.csv">not as written</a> <a href=" g/L_X.csv ">Two</a>"""
+    pages = spark.createDataFrame([("http://a.test/d/", page), ("http://b.test/", None)], "url string, html string")
+    got = sorted((r.pos, r.url, r.link_text) for r in harvest.data_links(pages, "L_X", ".CSV").collect())
+    assert got == [(0, "http://a.test/d/f?a=1&copy=2&copy=3#L_X.CSV", "One"), (4, "http://a.test/d/g/L_X.csv", "Two")]
+
+
 def test_downloads_keep_files_of_one_name_and_record_failures(spark, out_dir):
     def transport(url, timeout):
         if "gone" in url:
