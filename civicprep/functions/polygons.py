@@ -54,6 +54,42 @@ def areas_meet(a: Rings, b: Rings) -> bool:
         _inside(r[0], eb) for r in a) or any(_inside(r[0], ea) for r in b)
 
 
+def _touched(low: np.ndarray, size: float, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which squares, given by their lower left corners, an edge from ``a`` to ``b`` touches or very nearly so."""
+    low = low[:, None, :]
+    near = np.all((np.minimum(a, b) <= low + size) & (np.maximum(a, b) >= low), axis=2)
+    run = b - a
+    side = [run[:, 0] * (low[..., 1] + dy - a[:, 1]) - run[:, 1] * (low[..., 0] + dx - a[:, 0]) for dx in (0, size) for dy in (0, size)]
+    close = 1e-12 * size * (np.abs(run).max(axis=1) + size)
+    apart = np.all([s > close for s in side], axis=0) | np.all([s < -close for s in side], axis=0)
+    return np.any(near & ~apart, axis=1)
+
+
+def cover(rings: Rings, depth: int = 4) -> list[tuple[int, int, int, bool]]:
+    """Squares that cover an area: ``(level, column, row, inner)``, with sides of ``2 ** -level``.
+
+    Starting with squares as large as the area, those that its edges touch are divided into four, up to ``depth``
+    times. Inner squares lie wholly in the area. No two squares overlap.
+    """
+    rings = [r for r in rings if len(r)]
+    if not rings:
+        return []
+    a, b = edges = _edges(rings)
+    extent = float((a.max(axis=0) - a.min(axis=0)).max())
+    level = int(np.clip(np.floor(-np.log2(extent)), -8, 40)) if extent else 40 - depth
+    first, last = (np.floor(c * 2.0**level).astype(int) for c in (a.min(axis=0), a.max(axis=0)))
+    cells = np.array([(x, y) for x in range(first[0], last[0] + 1) for y in range(first[1], last[1] + 1)])
+    found = []
+    for at in range(level, level + depth + 1):
+        size = 2.0**-at
+        border = _touched(cells * size, size, a, b)
+        found += [(at, int(x), int(y), True) for x, y in cells[~border] if _inside((np.array([x, y]) + 0.5) * size, edges)]
+        cells = cells[border]
+        if at < level + depth:
+            cells = (2 * cells[:, None, :] + np.array([(0, 0), (0, 1), (1, 0), (1, 1)])).reshape(-1, 2)
+    return found + [(level + depth, int(x), int(y), False) for x, y in cells]
+
+
 def edge_table(rings: Rings) -> np.ndarray:
     """All edges as rows ``x1, y1, x2, y2`` with ``x1 <= x2``; upright edges enclose nothing and are left out."""
     rings = [r for r in rings if len(r)]

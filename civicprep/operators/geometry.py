@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from civicprep.functions import geokeys, wkb
+from civicprep.functions import geokeys, polygons, wkb
 from civicprep.operators.features import NUMBER_TYPES_RE
+from civicprep.sources.tables import materialise
 
 FLOOD_ATTRIBUTES = ("FLD_AR_ID", "FLD_ZONE", "ZONE_SUBTY", "SFHA_TF", "STATIC_BFE", "DFIRM_ID")
 
@@ -80,8 +84,7 @@ def outline_rings(value: Column) -> Column:
 
 
 # Every ring edge as its two end points: edge i joins position i to position
-# i + 1 (wrapping), so open and closed rings both work. Built once per outline,
-# before the outlines meet the points.
+# i + 1 (wrapping), so open and closed rings both work.
 EDGES_SQL = """
 flatten(transform(rings, r -> transform(sequence(0, size(r) - 1), i -> named_struct(
   'x1', get(get(r, i), 0), 'y1', get(get(r, i), 1),
@@ -91,63 +94,59 @@ flatten(transform(rings, r -> transform(sequence(0, size(r) - 1), i -> named_str
 # Even-odd ray crossing over all edges, with edges taken as closed segments so
 # that a point on an edge counts as inside.
 _CROSSINGS = """
-size(filter(edges, e -> ((e.y1 > py) != (e.y2 > py))
+size(filter(_edges, e -> ((e.y1 > py) != (e.y2 > py))
   AND (px < (e.x2 - e.x1) * (py - e.y1) / (e.y2 - e.y1) + e.x1)))
 """
 _ON_EDGE = """
-exists(edges, e -> (e.x2 - e.x1) * (py - e.y1) - (e.y2 - e.y1) * (px - e.x1) = 0
+exists(_edges, e -> (e.x2 - e.x1) * (py - e.y1) - (e.y2 - e.y1) * (px - e.x1) = 0
   AND px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
   AND py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))
 """
 INSIDE_SQL = f"(({_CROSSINGS}) % 2 = 1) OR ({_ON_EDGE})"
 
 
-def points_in_outlines(points: DataFrame, outlines: DataFrame, cell: float = 0.05) -> DataFrame:
-    """Pairs of points ``(px, py)`` and outlines ``(rings)`` with the point inside.
+CELLS = T.ArrayType(T.StructType([
+    T.StructField("level", T.IntegerType()), T.StructField("cx", T.LongType()), T.StructField("cy", T.LongType()),
+    T.StructField("inner", T.BooleanType()),
+]))
 
-    The pairs carry the outline's edges (``edges``) in place of its rings.
 
-    Each outline is assigned to every grid cell its bounding box touches and
-    each point to its own cell, so candidates come from an equi-join on the
-    cell (a shuffle on the cell key; hot cells are split by adaptive skew
-    handling). A bounding-box test prunes candidates before the exact
-    even-odd test, which runs as a JVM higher-order expression.
-    """
-    xs = F.transform(F.flatten("rings"), lambda p: F.get(p, 0))
-    ys = F.transform(F.flatten("rings"), lambda p: F.get(p, 1))
-    o = outlines.select(
-        "*",
-        F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
-        F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"),
-    ).filter(F.col("min_x").isNotNull()).withColumn("edges", F.expr(EDGES_SQL)).drop("rings")
-    o = o.select(
-        "*",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.floor(F.col("min_x") / cell), F.floor(F.col("max_x") / cell)),
-                    lambda cx: F.transform(
-                        F.sequence(F.floor(F.col("min_y") / cell), F.floor(F.col("max_y") / cell)),
-                        lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")),
-                    ),
-                )
-            )
-        ).alias("c"),
-    ).select("*", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")).drop("c")
-    p = points.select("*", F.floor(F.col("px") / cell).alias("cx"), F.floor(F.col("py") / cell).alias("cy"))
-    cand = p.join(o, ["cx", "cy"]).filter(
-        F.col("px").between(F.col("min_x"), F.col("max_x")) & F.col("py").between(F.col("min_y"), F.col("max_y"))
-    )
-    return cand.filter(F.expr(INSIDE_SQL)).drop("cx", "cy", "min_x", "max_x", "min_y", "max_y")
+@F.pandas_udf(CELLS)
+def _cover(rings: pd.Series) -> pd.Series:
+    found = [polygons.cover([np.array([p[:2] for p in ring], dtype=float) for ring in r]) for r in rings]
+    return pd.Series([[dict(zip(("level", "cx", "cy", "inner"), cell)) for cell in cells] for cells in found], dtype=object)
 
 
-def tests_by_tract(radon: DataFrame, shapes: DataFrame, cell: float = 0.05) -> DataFrame:
+def points_in_outlines(points: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Pairs of points ``(px, py)`` and outlines ``(rings)`` with the point inside or on an edge, without the rings.
+
+    Each outline is covered by squares of its own scale, small along its edges and large within. A point looks up
+    the square it lies in on each level, an equi-join on narrow keys. In an inner square it is inside;
+    only points in squares on the border are joined to the outline's edges for the exact
+    even-odd test, which runs as a JVM higher-order expression.
+    """
+    o = materialise(outlines.withColumn("_shape", F.sha2(F.to_json("rings"), 256)))
+    shapes = o.select("_shape", "rings").dropDuplicates(["_shape"])
+    cells = materialise(shapes.select("_shape", F.explode(_cover("rings")).alias("c")).select("_shape", "c.*"))
+    edges = materialise(shapes.select(F.col("_shape").alias("_edged"), F.expr(EDGES_SQL).alias("_edges")))
+    # a few dozen levels at most: each halves the side of the squares
+    levels = [r.level for r in cells.select("level").distinct().collect()]
+    p = points.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+    scale = F.pow(F.lit(2.0), F.col("level"))
+    p = p.withColumns({"cx": F.floor(F.col("px") * scale), "cy": F.floor(F.col("py") * scale)})
+    near = p.join(cells, ["cx", "cy", "level"]).drop("cx", "cy", "level")
+    near = near.join(edges, (F.col("_shape") == F.col("_edged")) & ~F.col("inner"), "left")
+    inside = near.filter(F.col("inner") | F.expr(INSIDE_SQL)).drop("inner", "_edged", "_edges")
+    return inside.join(o.drop("rings"), "_shape").drop("_shape")
+
+
+def tests_by_tract(radon: DataFrame, shapes: DataFrame) -> DataFrame:
     """Radon tests and their mean result inside each tract outline."""
     x, y = point_xy(F.col("geometry_data"))
     pts = radon.select("object_id", "final_result", x.alias("px"), y.alias("py")).filter(
         F.col("px").isNotNull() & F.col("py").isNotNull()
     )
-    inside = points_in_outlines(pts, tract_outlines(shapes), cell).select("geo_id", "object_id", "final_result").distinct()
+    inside = points_in_outlines(pts, tract_outlines(shapes)).select("geo_id", "object_id", "final_result").distinct()
     return inside.groupBy("geo_id").agg(
         F.count_distinct("object_id").alias("n_tests"), F.avg("final_result").alias("mean_result")
     )
@@ -172,7 +171,7 @@ def rows_in_outlines(rows: DataFrame, x: str, y: str, outlines: DataFrame) -> Da
     return rows.join(inside, [x, y], "left_semi").drop(x, y)
 
 
-def damage_by_tract(points: DataFrame, shapes: DataFrame, cell: float = 0.05) -> DataFrame:
+def damage_by_tract(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """Storm damage points inside each tract outline, with their events, casualties and strongest rating.
 
     ``points`` has ``item_number``, ``px``/``py`` (longitude and latitude),
@@ -181,7 +180,7 @@ def damage_by_tract(points: DataFrame, shapes: DataFrame, cell: float = 0.05) ->
     tracts counts for each. Ratings compare by their EF number.
     """
     pts = points.filter(F.col("px").isNotNull() & F.col("py").isNotNull())
-    inside = points_in_outlines(pts, tract_outlines(shapes), cell).select(
+    inside = points_in_outlines(pts, tract_outlines(shapes)).select(
         "geo_id", "item_number", "event_id", "ef_rating", "deaths", "injuries"
     ).dropDuplicates(["geo_id", "item_number"])
     rank = F.when(F.col("ef_rating").rlike("^EF[0-5]$"), F.substring("ef_rating", 3, 1).cast("int"))

@@ -1,53 +1,50 @@
-"""A Parquet table kept one row per key by merging batches into it.
-
-Rows are spread over hash buckets of the key (``partitionBy('bucket')``). A
-merge reads only the buckets its batch touches, keeps the latest row per key
-among old and new rows, and rewrites just those buckets with dynamic partition
-overwrite; every other bucket is left as it is. Ties are broken by row content,
-so merging the same rows in any order or batching gives the same table, and
-replaying a batch after a failure changes nothing.
+"""A Parquet table with one row per key, kept current by appending batches.
+
+A batch adds a part with its own latest row per key; nothing that is stored gets rewritten for
+it. Readers take the latest row per key over all parts. So that parts stay few, a new part is merged with
+those before it as long as they are less than twice its size. Sizes then at least double from part to
+part, and each row is rewritten about once per doubling of the table. Ties are broken by row
+content, so merging the same rows in any order or batching gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicprep.operators.features import latest_per_key
-from civicprep.sources.tables import materialise
-
+from civicprep.sources import versions
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
+def merge_latest(updates: DataFrame, path: str, key: str, order: str = "fetched_at", batch: int | None = None) -> None:
+    """Upsert ``updates`` into the table at ``path``: the later ``order`` wins per key.
 
-def merge_latest(updates: DataFrame, path: str, key: str, order: str = "fetched_at", n_buckets: int = 64) -> None:
-    """Upsert ``updates`` into the table at ``path``: the later ``order`` wins per key."""
+    ``batch`` is the number of a stream's batch. One that went into the table before is left out, so a
+    stream that repeats its last batch after a stop writes nothing twice.
+    """
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-    new = latest_per_key(updates, key, order).withColumn("bucket", bucket)
-    if _exists(spark, path):
-        old = spark.read.parquet(path)
-        touched = new.select("bucket").distinct()
-        old = old.join(touched, "bucket", "left_semi").select(*new.columns)
-        merged = latest_per_key(old.unionByName(new).drop("bucket"), key, order).withColumn("bucket", bucket)
-        # materialise before overwriting buckets of the table the merge reads
-        merged = materialise(merged)
-    else:
-        merged = new
-    # rows stay grouped by bucket, but adaptive execution splits a large bucket into
-    # several advisory-sized write tasks instead of one task per bucket
-    (
-        merged.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+    before = versions.current(spark, path) or versions.Version()
+    if batch is not None and batch <= before.batch:
+        return
+    parts, sizes = [*before.parts], [*before.sizes]
+
+    def add(rows: DataFrame) -> None:
+        parts.append(versions.write_part(latest_per_key(rows, key, order), path))
+        sizes.append(versions.read(spark, path, parts[-1:]).count())
+
+    add(updates)
+    start = len(parts) - 1
+    while start > 0 and sizes[start - 1] < 2 * sum(sizes[start:]):
+        start -= 1
+    if start < len(parts) - 1:
+        small = versions.read(spark, path, parts[start:])
+        del parts[start:], sizes[start:]
+        add(small)
+    number = before.batch if batch is None else batch
+    versions.commit(spark, path, versions.Version(parts=tuple(parts), sizes=tuple(sizes), comment=before.comment, batch=number))
+
+
+def read_keyed(spark: SparkSession, path: str, key: str, order: str = "fetched_at") -> DataFrame:
+    """The latest row per key. A table in one part is read as it is."""
+    parts = versions.current(spark, path).parts
+    rows = versions.read(spark, path, parts)
+    return rows if len(parts) == 1 else latest_per_key(rows, key, order)

@@ -58,8 +58,7 @@ def write_part(df: DataFrame, path: str, *partition_by: str) -> str:
 
 def commit(spark: SparkSession, path: str, version: Version) -> Version:
     """Make ``version`` the current one."""
-    latest = current(spark, path)
-    version = replace(version, number=latest.number + 1 if latest else 1)
+    version = replace(version, number=next_number(spark, path))
     files.write_text(spark, f"{path}/log/{version.number:012d}-{uuid.uuid4().hex}.json", json.dumps(asdict(version)))
     return version
 
@@ -84,6 +83,20 @@ def replace_table(df: DataFrame, path: str, comment: str = "") -> DataFrame:
     return read(df.sparkSession, path, [part])
 
 
+def next_number(spark: SparkSession, path: str) -> int:
+    """The number that the table's next version will have."""
+    latest = current(spark, path)
+    return latest.number + 1 if latest else 1
+
+
+def append(df: DataFrame, path: str, batch: int | None = None) -> None:
+    """Add rows to the table, unless they belong to a stream's batch that went into it before."""
+    before = current(df.sparkSession, path) or Version()
+    if batch is None or batch > before.batch:
+        part = write_part(df, path)
+        commit(df.sparkSession, path, replace(before, parts=(*before.parts, part), batch=before.batch if batch is None else batch))
+
+
 def describe(spark: SparkSession, path: str) -> dict[str, str]:
     """The table's comment under the key ``""``, and its columns' comments under their names."""
     version = current(spark, path)

@@ -1,10 +1,9 @@
 """Structured Streaming jobs that keep derived tables current as data lands.
 
 Every job reads a landed table as a file stream and applies each micro-batch
-with ``foreachBatch``. Batch writes are idempotent (bucket-level upserts and
-dynamic partition overwrites that recompute from stored state), so when a
-restart replays the last batch from the checkpoint the tables end up the
-same. ``once=True`` runs until the stream is caught up
+with ``foreachBatch``. A batch only appends to its tables, in proportion to itself, and
+tables know the last batch they took, so when a restart replays it from the
+checkpoint nothing is written twice. ``once=True`` runs until the stream is caught up
 (``trigger(availableNow=True)``); ``once=False`` keeps running with a
 processing-time trigger of ``interval``.
 """
@@ -19,28 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicprep.operators import documents, features as ft, search, storm
+from civicprep.operators.features import latest_per_key
 from civicprep.operators.numbering import prefix_offsets
-from civicprep.sources import keyed_table, landed_csv as lc
+from civicprep.sources import files, keyed_table, landed_csv as lc, versions
 from civicprep.sources.tables import empty_frame, materialise
 
-BUCKETS = 64
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
 
 def read_stream(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table as a file stream; a single-file table is watched through its folder."""
     schema = spark.read.parquet(path).schema
-    if _is_dir(spark, path):
+    if files.is_folder(spark, path):
         return spark.readStream.schema(schema).parquet(path)
     folder, name = os.path.split(path)
     return spark.readStream.schema(schema).option("pathGlobFilter", name).parquet(folder)
@@ -56,24 +43,10 @@ def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint:
     return query
 
 
-def _bucket(col: str):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    # grouped by bucket; adaptive execution splits large buckets over several write tasks
-    (df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table kept by a stream; no rows while nothing has landed."""
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else empty_frame(spark, schema)
+def _stored(spark: SparkSession, path: str, schema: T.StructType, key: str, order: str) -> DataFrame:
+    """A keyed table kept by a stream; no rows while nothing has landed."""
+    known = versions.current(spark, path)
+    return keyed_table.read_keyed(spark, path, key, order).select(*schema.names) if known else empty_frame(spark, schema)
 
 
 def _landed(spark: SparkSession, columns: str) -> DataFrame:
@@ -105,7 +78,7 @@ def radon_pages_stream(spark: SparkSession, pages_path: str, state_dir: str, onc
         recs = ft.flatten(ft.parsed_records(pages), ft.RADON_FIELDS, keep=["fetched_at"])
         recs = recs.filter(F.col("object_id").isNotNull()).persist()
         if not recs.isEmpty():
-            keyed_table.merge_latest(recs, target, "object_id", n_buckets=BUCKETS)
+            keyed_table.merge_latest(recs, target, "object_id", batch=batch_id)
         recs.unpersist()
         pages.unpersist()
 
@@ -116,7 +89,7 @@ def radon_latest_table(spark: SparkSession, state_dir: str) -> DataFrame:
     pages = _landed(spark, "service string, file_path string, page_no int, fetched_at timestamp_ntz, body string")
     records = ft.flatten(ft.feature_records(pages), ft.RADON_FIELDS, keep=["fetched_at"])
     cols = [name for _, name, _ in ft.RADON_FIELDS] + ["geometry_data", "fetched_at"]
-    return _stored(spark, f"{state_dir}/radon_latest", records.select(*cols).schema).select(*cols)
+    return _stored(spark, f"{state_dir}/radon_latest", records.select(*cols).schema, "object_id", "fetched_at")
 
 
 # --- storm files ----------------------------------------------------------------
@@ -138,7 +111,7 @@ def storm_files_stream(spark: SparkSession, files_path: str, state_dir: str, onc
         files = latest.select("file_path", F.col("f.loaded_at").alias("loaded_at"), F.col("f.body").alias("body"))
         rows = files.select("file_path", "loaded_at").join(_points_per_file(files), "file_path", "left")
         if not rows.isEmpty():
-            keyed_table.merge_latest(rows, target, "file_path", order="loaded_at", n_buckets=BUCKETS)
+            keyed_table.merge_latest(rows, target, "file_path", order="loaded_at", batch=batch_id)
 
     return run(read_stream(spark, files_path), handle, f"{state_dir}/_checkpoints/storm_files", once)
 
@@ -146,7 +119,8 @@ def storm_files_stream(spark: SparkSession, files_path: str, state_dir: str, onc
 def storm_points_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Damage points numbered over all stored files by path and array position."""
     landed = _landed(spark, "file_path string, loaded_at timestamp_ntz, body string")
-    files = _stored(spark, f"{state_dir}/storm_file_points", _points_per_file(landed).schema)
+    landed = landed.select("file_path", "loaded_at").join(_points_per_file(landed), "file_path")
+    files = _stored(spark, f"{state_dir}/storm_file_points", landed.schema, "file_path", "loaded_at")
     counts = files.select("file_path", F.coalesce(F.size("points"), F.lit(0)).alias("n")).filter("n > 0")
     offsets = prefix_offsets(counts, ["file_path"], "n").select("file_path", "offset")
     pts = files.select("file_path", F.explode("points").alias("p")).join(offsets, "file_path")
@@ -159,53 +133,37 @@ def storm_points_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def life_expectancy_stream(spark: SparkSession, lines_path: str, state_dir: str, once: bool = True):
     """Load life-expectancy files as their lines land, rejecting whole files.
 
-    Lines are appended to ``state_dir/life_lines`` by file bucket. Each batch
-    recomputes the load for the buckets it touched from all stored lines, so a
-    late malformed line withdraws its file's rows, and rewrites those buckets
-    of ``life_expectancy`` and ``life_expectancy_rejected``.
+    Lines are appended to ``state_dir/life_lines``. Each batch loads the files it touched anew from all their
+    lines, so a late malformed line withdraws its file's rows. The rows are appended to ``life_expectancy``
+    under the number of the load, and ``life_loads`` holds the last load of each file.
     """
-    lines_table = f"{state_dir}/life_lines"
-    out = f"{state_dir}/life_expectancy"
-    rejected = f"{state_dir}/life_expectancy_rejected"
+    lines_table, rows_table, loads_table = (f"{state_dir}/{t}" for t in ("life_lines", "life_expectancy", "life_loads"))
     layout = lc.LIFE_EXPECTANCY
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        picked = lc.matching_files(batch, layout.path_pattern).withColumn("bucket", _bucket("file_path"))
-        picked = picked.persist()
-        if picked.isEmpty():
-            picked.unpersist()
-            return
-        picked.write.mode("append").partitionBy("bucket").parquet(lines_table)
-        touched = picked.select("bucket").distinct()
-        stored = spark.read.parquet(lines_table).join(touched, "bucket", "left_semi")
-        stored = stored.dropDuplicates(["file_path", "line_no"]).drop("bucket")
-        load = lc.load(stored, layout)
-        rows = load.rows.withColumn("bucket", _bucket("source_file"))
-        rej = load.rejected.withColumn("bucket", _bucket("source_file"))
-        # buckets whose files are all rejected must still be rewritten (emptied)
-        empty = touched.join(rows.select("bucket").distinct(), "bucket", "left_anti")
-        _overwrite_buckets(rows.unionByName(_empty_rows(spark, rows.schema, empty), allowMissingColumns=False), out)
-        _overwrite_buckets(rej, rejected)
+        picked = lc.matching_files(batch, layout.path_pattern).persist()
+        if not picked.isEmpty():
+            versions.append(picked, lines_table, batch_id)
+            touched = picked.select("file_path").distinct()
+            stored = versions.read(spark, lines_table).join(touched, "file_path", "left_semi")
+            load = lc.load(stored.dropDuplicates(["file_path", "line_no"]), layout)
+            # a load that was stopped before its files were noted has a number that no file refers to
+            number = versions.next_number(spark, rows_table)
+            versions.append(load.rows.withColumn("load", F.lit(number)), rows_table)
+            loads = touched.withColumnRenamed("file_path", "source_file").withColumn("load", F.lit(number))
+            keyed_table.merge_latest(loads, loads_table, "source_file", order="load")
         picked.unpersist()
 
     return run(read_stream(spark, lines_path), handle, f"{state_dir}/_checkpoints/life_lines", once)
 
 
-def _empty_rows(spark: SparkSession, schema: T.StructType, buckets: DataFrame) -> DataFrame:
-    """One all-null placeholder row per bucket that has no rows left.
-
-    Dynamic overwrite only replaces buckets that receive rows, so a bucket
-    whose rows all went away gets a placeholder with a null key instead; the
-    table readers drop rows with a null key.
-    """
-    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != "bucket"]
-    return buckets.select(*cols, "bucket")
-
-
 def life_expectancy_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    lines = _landed(spark, "file_path string, line_no int, line string")
-    schema = lc.typed_rows(lc.parse_lines(lines, lc.LIFE_EXPECTANCY), lc.LIFE_EXPECTANCY).schema
-    return _stored(spark, f"{state_dir}/life_expectancy", schema).drop("bucket").filter("source_file IS NOT NULL")
+    if versions.current(spark, f"{state_dir}/life_loads") is None:
+        lines = _landed(spark, "file_path string, line_no int, line string")
+        return lc.typed_rows(lc.parse_lines(lines, lc.LIFE_EXPECTANCY), lc.LIFE_EXPECTANCY)
+    loads = keyed_table.read_keyed(spark, f"{state_dir}/life_loads", "source_file", "load")
+    rows = versions.read(spark, f"{state_dir}/life_expectancy")
+    return rows.join(loads, ["source_file", "load"], "left_semi").select(*(c for c in rows.columns if c != "load"))
 
 
 # --- chunk index -----------------------------------------------------------------
@@ -215,56 +173,44 @@ def chunk_index_refresh(spark: SparkSession, texts_path: str, state_dir: str,
                         folder: str | None = "site_reports/", once: bool = True, interval: str = "10 minutes"):
     """Keep chunks and their vectors current as report extractions land.
 
-    Per batch: the latest text per file name is upserted; the chunks of the
-    touched file buckets are rebuilt; chunk ids not yet embedded are embedded
-    once; vectors whose ids no chunk uses any more are removed. The default
-    continuous trigger of ten minutes keeps well within a one-hour freshness
-    target.
+    Per batch: each text is stored with its chunks under its file name, the latest extraction winning, and
+    chunks that were never embedded are embedded once. Vectors are kept under the hash of their chunk's text, so
+    a text that comes back needs no new ones. The default continuous trigger of ten minutes keeps well
+    within a one-hour freshness target.
     """
-    texts_t = f"{state_dir}/report_texts_latest"
-    chunks_t = f"{state_dir}/report_chunks"
-    vectors_t = f"{state_dir}/chunk_vectors"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch if folder is None else batch.filter(F.col("file_name").startswith(folder))
-        b = b.select("file_name", F.struct("extracted_at", "text").alias("version"))
-        if b.isEmpty():
+        b = latest_per_key(b.select("file_name", F.struct("extracted_at", "text").alias("version")), "file_name", "version")
+        chunks = documents.chunks(b.select("file_name", F.col("version.text").alias("text")), None)
+        listed = chunks.groupBy("file_name").agg(F.collect_list(F.struct(*(c for c in chunks.columns if c != "file_name"))).alias("chunks"))
+        rows = materialise(b.join(listed, "file_name", "left"))
+        if rows.isEmpty():
             return
-        keyed_table.merge_latest(b, texts_t, "file_name", order="version", n_buckets=BUCKETS)
-        touched = b.select(_bucket("file_name").alias("bucket")).distinct()
-        texts = spark.read.parquet(texts_t).join(touched, "bucket", "left_semi").select(
-            "file_name", F.col("version.text").alias("text"))
-        new_chunks = materialise(documents.chunks(texts, None).withColumn("bucket", _bucket("file_name")))
-        empty = touched.join(new_chunks.select("bucket").distinct(), "bucket", "left_anti")
-        _overwrite_buckets(new_chunks.unionByName(_empty_rows(spark, new_chunks.schema, empty)), chunks_t)
-        current = spark.read.parquet(chunks_t).filter("chunk_id IS NOT NULL").select("chunk_id").distinct()
-        # compared with what is stored, not with this batch's earlier chunks: a batch repeated after
-        # a stop between the two writes still finds the vectors it has to remove or add
-        have = materialise(vector_table(spark, state_dir).select("chunk_id"))
-        removed = materialise(have.join(current, "chunk_id", "left_anti"))
-        fresh = new_chunks.select("chunk_id", "chunk_text").dropDuplicates(["chunk_id"])
-        fresh = fresh.join(have, "chunk_id", "left_anti")
-        added = search.embed(fresh, "chunk_text", embedder).select("chunk_id", "vector")
+        keyed_table.merge_latest(rows, f"{state_dir}/report_chunks", "file_name", order="version", batch=batch_id)
+        # compared with what is stored: a batch repeated after a stop between the two writes still finds what is missing
+        vectors = f"{state_dir}/chunk_vectors"
+        fresh = rows.select(F.explode("chunks").alias("c")).select("c.chunk_id", "c.chunk_text").dropDuplicates(["chunk_id"])
+        if versions.current(spark, vectors):
+            fresh = fresh.join(versions.read(spark, vectors).select("chunk_id"), "chunk_id", "left_anti")
         # embedded once: the model is not called again when later steps read the vectors
-        added = materialise(added.withColumn("bucket", _bucket("chunk_id")))
-        changed = added.select("bucket").union(removed.select(_bucket("chunk_id").alias("bucket"))).distinct()
-        if _exists(spark, vectors_t):
-            kept = (spark.read.parquet(vectors_t).filter("chunk_id IS NOT NULL").join(changed, "bucket", "left_semi")
-                    .join(removed, "chunk_id", "left_anti").select("chunk_id", "vector", "bucket"))
-            merged = materialise(kept.unionByName(added))
-        else:
-            merged = added
-        emptied = changed.join(merged.select("bucket").distinct(), "bucket", "left_anti")
-        _overwrite_buckets(merged.unionByName(_empty_rows(spark, merged.schema, emptied)), vectors_t)
+        added = materialise(search.embed(fresh, "chunk_text", embedder).select("chunk_id", "vector"))
+        if not added.isEmpty():
+            keyed_table.merge_latest(added, vectors, "chunk_id", order="chunk_id")
 
     return run(read_stream(spark, texts_path), handle, f"{state_dir}/_checkpoints/report_texts", once, interval)
 
 
 def chunk_table(spark: SparkSession, state_dir: str) -> DataFrame:
     schema = documents.chunks(_landed(spark, "file_name string, text string")).schema
-    return _stored(spark, f"{state_dir}/report_chunks", schema).select(*schema.names).filter("file_name IS NOT NULL")
+    if versions.current(spark, f"{state_dir}/report_chunks") is None:
+        return empty_frame(spark, schema)
+    files_ = keyed_table.read_keyed(spark, f"{state_dir}/report_chunks", "file_name", "version")
+    return files_.select("file_name", F.inline("chunks")).select(*schema.names)
 
 
 def vector_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The vectors of all current chunks."""
     schema = T.StructType().add("chunk_id", T.StringType()).add("vector", T.ArrayType(T.FloatType()))
-    return _stored(spark, f"{state_dir}/chunk_vectors", schema).select(*schema.names).filter("chunk_id IS NOT NULL")
+    vectors = _stored(spark, f"{state_dir}/chunk_vectors", schema, "chunk_id", "chunk_id")
+    return vectors.join(chunk_table(spark, state_dir).select("chunk_id"), "chunk_id", "left_semi")

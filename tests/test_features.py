@@ -72,12 +72,12 @@ def test_merge_is_order_independent(spark, tmp_path):
     df = spark.createDataFrame(rows, "object_id bigint, city string, fetched_at string")
     one = str(tmp_path / "one")
     two = str(tmp_path / "two")
-    keyed_table.merge_latest(df, one, "object_id", n_buckets=4)
-    keyed_table.merge_latest(df.filter("city in ('b', 'd')"), two, "object_id", n_buckets=4)
-    keyed_table.merge_latest(df.filter("city not in ('b', 'd')"), two, "object_id", n_buckets=4)
-    keyed_table.merge_latest(df.filter("city = 'a'"), two, "object_id", n_buckets=4)
-    a = sorted(tuple(r) for r in keyed_table.read_keyed(spark, one).collect())
-    b = sorted(tuple(r) for r in keyed_table.read_keyed(spark, two).collect())
+    keyed_table.merge_latest(df, one, "object_id")
+    keyed_table.merge_latest(df.filter("city in ('b', 'd')"), two, "object_id")
+    keyed_table.merge_latest(df.filter("city not in ('b', 'd')"), two, "object_id")
+    keyed_table.merge_latest(df.filter("city = 'a'"), two, "object_id")
+    a = sorted(tuple(r) for r in keyed_table.read_keyed(spark, one, "object_id").collect())
+    b = sorted(tuple(r) for r in keyed_table.read_keyed(spark, two, "object_id").collect())
     assert a == b
     assert [r[1] for r in a] == ["b", "d", "e"]
 

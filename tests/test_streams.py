@@ -88,17 +88,17 @@ def test_chunk_refresh_stopped_between_its_writes(spark, tmp_path, monkeypatch):
     land(1, "The first text.")
     jobs.chunk_index_refresh(spark, watched, state)
     land(2, "The second text.")
-    write = jobs._overwrite_buckets
+    merge = jobs.keyed_table.merge_latest
 
-    def stop_before_vectors(df, path):
+    def stop_before_vectors(rows, path, *args, **kwargs):
         if path.endswith("chunk_vectors"):
             raise RuntimeError("stopped")
-        write(df, path)
+        merge(rows, path, *args, **kwargs)
 
-    monkeypatch.setattr(jobs, "_overwrite_buckets", stop_before_vectors)
+    monkeypatch.setattr(jobs.keyed_table, "merge_latest", stop_before_vectors)
     with pytest.raises(Exception, match="stopped"):
         jobs.chunk_index_refresh(spark, watched, state)
-    monkeypatch.setattr(jobs, "_overwrite_buckets", write)
+    monkeypatch.setattr(jobs.keyed_table, "merge_latest", merge)
     jobs.chunk_index_refresh(spark, watched, state)
     chunks = jobs.chunk_table(spark, state).collect()
     assert [c.chunk_text for c in chunks] == ["The second text."]
