@@ -88,12 +88,11 @@ def features_array(doc: Column) -> Column:
 def latest_landing(pages: DataFrame) -> DataFrame:
     """One row per ``file_path``: its landing with the latest ``fetched_at``.
 
-    Rows equal in path and time are copies, so a semi-join against the
-    per-path maximum keeps exactly one. The maximum side has one small row per
-    file and is what gets shuffled or broadcast; bodies are not aggregated.
+    A page is landed once at a time, so a semi-join against the per-path maximum keeps exactly one. The
+    maximum side has one small row per file and is what gets shuffled or broadcast; bodies stay where they are.
     """
     latest = pages.groupBy("file_path").agg(F.max("fetched_at").alias("fetched_at"))
-    return pages.join(latest, ["file_path", "fetched_at"], "left_semi").dropDuplicates(["file_path", "fetched_at"])
+    return pages.join(latest, ["file_path", "fetched_at"], "left_semi")
 
 
 def feature_records(pages: DataFrame) -> DataFrame:

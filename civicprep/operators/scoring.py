@@ -1,23 +1,19 @@
 """Scoring distinct damage descriptions with a caller-supplied language model.
 
 The model is any callable taking a list of prompts and returning one reply
-text per prompt. Prompts are deduplicated with a ``groupBy`` before any call,
-so each distinct prompt is sent once however many points share it, and calls
-run in Arrow batches inside ``mapInPandas`` tasks. Replies are kept raw; the
+text per prompt. Each distinct prompt is sent once, however many points share it and
+however often the job runs (see :mod:`civicprep.operators.replies`). Replies are kept raw; the
 score is the reply read as a decimal with two places, accepted only from 0 to 1.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-Model = Callable[[list[str]], list[str]]
+from civicprep.operators.replies import Model, replies
 
 PROMPT_HEAD = ("Rate the severity of the following tornado damage on a scale from 0 (none) to 1 "
                "(total destruction). Reply with the number only.")
@@ -46,42 +42,28 @@ def degree_scale_model(prompts: list[str]) -> list[str]:
     return out
 
 
-def score(groups: DataFrame, model: Model = degree_scale_model) -> DataFrame:
-    """One model call per distinct prompt; each group gets its prompt's reply and score."""
-    g = groups.withColumn("prompt", prompt(F.col("degree_of_damage"), F.col("comments")))
-    prompts = g.select("prompt").distinct()
-
-    def call(batches):
-        for pdf in batches:
-            if len(pdf):
-                yield pd.DataFrame({"prompt": pdf["prompt"], "reply": model(pdf["prompt"].tolist())})
+def score(groups: DataFrame, path: str, model: Model = degree_scale_model) -> DataFrame:
+    """Each group with its ``prompt``, the model's ``reply``, the ``error`` of a failed call and the score.
 
-    replies = prompts.mapInPandas(call, T.StructType([T.StructField("prompt", T.StringType()),
-                                                      T.StructField("reply", T.StringType())]))
+    ``path`` is the table in which the model's replies are kept.
+    """
+    g = groups.withColumn("prompt", prompt(F.col("degree_of_damage"), F.col("comments")))
     s = F.trim(F.col("reply")).try_cast("decimal(3,2)")
-    return g.join(replies, "prompt", "left").withColumn(
-        "damage_estimate", F.when((s >= 0) & (s <= 1), s)
-    )
+    return g.join(replies(g, model, path), "prompt", "left").withColumn("damage_estimate", F.when((s >= 0) & (s <= 1), s))
 
 
 DESCRIPTION_HEAD = ("Turn this description of tornado damage into a single decimal from 0.0 to 1.0 for the severity of "
                     "structural destruction. Return only the number.")
 
 
-def score_descriptions(points: DataFrame, model: Model = degree_scale_model) -> DataFrame:
+def score_descriptions(points: DataFrame, path: str, model: Model = degree_scale_model) -> DataFrame:
     """``damage_estimate`` per distinct ``degree_of_damage``, comments left aside.
 
-    The model is asked once for each description. A reply that is not a number from
-    0 to 1, like a missing description, gives no estimate.
+    The model is asked once for each description, and its replies are kept in the table at ``path``. A reply
+    that is not a number from 0 to 1, like a missing description, gives no estimate.
     """
-    def call(batches):
-        for pdf in batches:
-            known = pdf[pdf["degree_of_damage"].notna()]
-            prompts = [f"{DESCRIPTION_HEAD}\nDegree of damage: {d}" for d in known["degree_of_damage"]]
-            replies = pd.Series(model(prompts) if prompts else [], index=known.index, dtype=object)
-            yield pdf.assign(reply=replies.reindex(pdf.index).astype(object).where(lambda r: r.notna(), None))
-
-    asked = points.select("degree_of_damage").distinct().mapInPandas(call, "degree_of_damage string, reply string")
+    known = F.concat(F.lit(f"{DESCRIPTION_HEAD}\nDegree of damage: "), "degree_of_damage")
+    asked = points.select("degree_of_damage").distinct().withColumn("prompt", known)
     number = F.trim("reply").try_cast("decimal(38,18)")
     estimate = F.when((number >= 0) & (number <= 1), F.round(number, 2)).cast("decimal(3,2)")
-    return asked.select("degree_of_damage", estimate.alias("damage_estimate"))
+    return asked.join(replies(asked, model, path), "prompt", "left").select("degree_of_damage", estimate.alias("damage_estimate"))

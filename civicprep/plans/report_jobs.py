@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicprep.operators import documents, keywords, pdf_tables, search, text_tables
-from civicprep.sources import pdf_pages
+from civicprep.sources import loads, pdf_pages
 from civicprep.sources.tables import materialise, output_path, read_table, save_table, source_tag
 
 # Sample questions over the site clean-up reports; callers pass their own.
@@ -121,20 +121,33 @@ def pdf_page_scan(spark: SparkSession, data_dir: str, pages: tuple[int, int] | N
     return pdf_pages.scan(files, decoder, pages)
 
 
+def _published(scanned: DataFrame) -> DataFrame:
+    """Table rows and failures of scanned report files."""
+    tables, names, errors = _tables_and_errors(scanned.filter("error IS NULL"), None)
+    rows = pdf_tables.as_rows(pdf_tables.stitched(tables, names)).withColumn("error", F.lit(None).cast("string"))
+    failed = errors.select("file", "page", F.col("table_index").alias("first_table_index"), F.col("reason").alias("error"))
+    unread = scanned.filter("error IS NOT NULL").select("file", "error")
+    return rows.unionByName(failed, allowMissingColumns=True).unionByName(unread, allowMissingColumns=True)
+
+
 def appendix_tables_publish(spark: SparkSession, data_dir: str, pages: tuple[int, int] | None = None,
                             decoder: pdf_pages.Decoder = pdf_pages.text_words, out_dir: str | None = None) -> DataFrame:
     """Clean tables of the landed report files, stitched over pages, and what could not be extracted.
 
     One row per table row, with its ``cells`` by column name and ``error`` null; and one row per
-    file or table that failed, with ``error`` saying why and no cells.
+    file or table that failed, with ``error`` saying why and no cells. The table ``appendix_tables`` is
+    renewed for files whose content, or the way to read it, has changed; the others are not read again.
     """
-    scanned = materialise(pdf_page_scan(spark, data_dir, pages, decoder))
-    tables, names, errors = _tables_and_errors(scanned.filter("error IS NULL"), None)
-    rows = pdf_tables.as_rows(pdf_tables.stitched(tables, names)).withColumn("error", F.lit(None).cast("string"))
-    failed = errors.select("file", "page", F.col("table_index").alias("first_table_index"), F.col("reason").alias("error"))
-    unread = scanned.filter("error IS NOT NULL").select("file", "error")
-    published = rows.unionByName(failed, allowMissingColumns=True).unionByName(unread, allowMissingColumns=True)
-    return save_table(published, "appendix_tables", out_dir)
+    path = output_path(spark, "appendix_tables", out_dir)
+    manner = f"{pages} {decoder.__module__}.{decoder.__qualname__}"
+    landed = read_table(spark, data_dir, "report_pdfs").withColumnRenamed("file_path", "file")
+    state = materialise(landed.select("file", F.sha2(F.concat(F.sha2("content", 256), F.lit(manner)), 256).alias("state")))
+    known = loads.loaded_sources(spark, path, "file")
+    changed = state if known is None else materialise(state.join(known.select("file", "state"), ["file", "state"], "left_anti"))
+    if known is None or not changed.isEmpty():
+        scanned = materialise(pdf_pages.scan(landed.join(changed, "file", "left_semi"), decoder, pages))
+        loads.replace_sources(_published(scanned), changed, path, "file")
+    return loads.read_loaded(spark, path, "file").join(state, "file", "left_semi")
 
 
 def report_station_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicprep.operators import geometry, scoring, storm
-from civicprep.sources.tables import read_table, save_table
+from civicprep.operators.replies import model_name
+from civicprep.sources.tables import output_path, read_table, save_table
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +51,22 @@ def storm_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return storm.event_summary(storm_points(spark, data_dir))
 
 
+def _replies(spark: SparkSession, model: scoring.Model, out_dir: str | None) -> str:
+    """The table of a model's replies."""
+    return output_path(spark, f"model_replies/{model_name(model)}", out_dir)
+
+
 def damage_severity_scores(spark: SparkSession, data_dir: str, model: scoring.Model = scoring.degree_scale_model,
                            out_dir: str | None = None) -> DataFrame:
-    """Severity from 0 to 1 per distinct damage description, one model call per distinct prompt.
-
-    Replies are written as a table right after the calls, so later reads never
-    call the model again.
-    """
+    """Severity from 0 to 1 per distinct damage description; the model is asked for prompts it never replied to."""
     groups = storm.description_groups(storm_points(spark, data_dir))
-    return save_table(scoring.score(groups, model), "damage_severity_scores", out_dir)
+    return save_table(scoring.score(groups, _replies(spark, model, out_dir), model), "damage_severity_scores", out_dir)
 
 
 def damage_severity_by_description(spark: SparkSession, data_dir: str, model: scoring.Model = scoring.degree_scale_model,
                                    out_dir: str | None = None) -> DataFrame:
-    """Structural severity from 0 to 1 per distinct degree of damage; written, so that later reads never call the model."""
-    scores = scoring.score_descriptions(storm_points(spark, data_dir), model)
+    """Structural severity from 0 to 1 per distinct degree of damage; the model is asked for descriptions new to it."""
+    scores = scoring.score_descriptions(storm_points(spark, data_dir), _replies(spark, model, out_dir), model)
     return save_table(scores, "damage_severity_by_description", out_dir)
 
 

@@ -32,6 +32,8 @@ def merge_latest(updates: DataFrame, path: str, key: str, order: str = "fetched_
         sizes.append(versions.read(spark, path, parts[-1:]).count())
 
     add(updates)
+    if sizes[-1] == 0 and len(parts) > 1:  # nothing new; the first part stays, for its columns
+        parts.pop(), sizes.pop()
     start = len(parts) - 1
     while start > 0 and sizes[start - 1] < 2 * sum(sizes[start:]):
         start -= 1

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from civicprep.operators import documents, features as ft, search, storm
 from civicprep.operators.features import latest_per_key
 from civicprep.operators.numbering import prefix_offsets
-from civicprep.sources import files, keyed_table, landed_csv as lc, versions
+from civicprep.sources import files, keyed_table, landed_csv as lc, loads, versions
 from civicprep.sources.tables import empty_frame, materialise
 
 
@@ -134,10 +134,9 @@ def life_expectancy_stream(spark: SparkSession, lines_path: str, state_dir: str,
     """Load life-expectancy files as their lines land, rejecting whole files.
 
     Lines are appended to ``state_dir/life_lines``. Each batch loads the files it touched anew from all their
-    lines, so a late malformed line withdraws its file's rows. The rows are appended to ``life_expectancy``
-    under the number of the load, and ``life_loads`` holds the last load of each file.
+    lines, so a late malformed line withdraws its file's rows from ``state_dir/life_expectancy``.
     """
-    lines_table, rows_table, loads_table = (f"{state_dir}/{t}" for t in ("life_lines", "life_expectancy", "life_loads"))
+    lines_table = f"{state_dir}/life_lines"
     layout = lc.LIFE_EXPECTANCY
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -147,23 +146,17 @@ def life_expectancy_stream(spark: SparkSession, lines_path: str, state_dir: str,
             touched = picked.select("file_path").distinct()
             stored = versions.read(spark, lines_table).join(touched, "file_path", "left_semi")
             load = lc.load(stored.dropDuplicates(["file_path", "line_no"]), layout)
-            # a load that was stopped before its files were noted has a number that no file refers to
-            number = versions.next_number(spark, rows_table)
-            versions.append(load.rows.withColumn("load", F.lit(number)), rows_table)
-            loads = touched.withColumnRenamed("file_path", "source_file").withColumn("load", F.lit(number))
-            keyed_table.merge_latest(loads, loads_table, "source_file", order="load")
+            loads.replace_sources(load.rows, touched.withColumnRenamed("file_path", "source_file"), f"{state_dir}/life_expectancy", "source_file")
         picked.unpersist()
 
     return run(read_stream(spark, lines_path), handle, f"{state_dir}/_checkpoints/life_lines", once)
 
 
 def life_expectancy_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    if versions.current(spark, f"{state_dir}/life_loads") is None:
+    if loads.loaded_sources(spark, f"{state_dir}/life_expectancy", "source_file") is None:
         lines = _landed(spark, "file_path string, line_no int, line string")
         return lc.typed_rows(lc.parse_lines(lines, lc.LIFE_EXPECTANCY), lc.LIFE_EXPECTANCY)
-    loads = keyed_table.read_keyed(spark, f"{state_dir}/life_loads", "source_file", "load")
-    rows = versions.read(spark, f"{state_dir}/life_expectancy")
-    return rows.join(loads, ["source_file", "load"], "left_semi").select(*(c for c in rows.columns if c != "load"))
+    return loads.read_loaded(spark, f"{state_dir}/life_expectancy", "source_file")
 
 
 # --- chunk index -----------------------------------------------------------------

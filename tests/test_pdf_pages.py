@@ -1,9 +1,11 @@
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicprep.plans import report_jobs as rj
-from civicprep.sources import pdf_pages
+from civicprep.sources import pdf_pages, versions
+from tests.compare import normalised
 
 
 def _pdf(pages, compressed=True):
@@ -55,3 +57,22 @@ def test_published_tables_have_clean_headers(spark, sf001):
         "Borehole", "Sample Depth", "Th-230 Result", "Result", "Qualifier", "Date"}
     files = {r.file_path for r in spark.read.parquet(f"{sf001}/report_pdfs.parquet").select("file_path").collect()}
     assert {r.file for r in out} == files  # every file gave rows or an error
+
+
+def test_only_changed_reports_are_extracted_again(spark, sf001, out_dir):
+    pdfs = spark.read.parquet(f"{sf001}/report_pdfs.parquet")
+    a, b, c = (r.file_path for r in pdfs.select("file_path").orderBy("file_path").limit(3).collect())
+    pdfs.filter(pdfs.file_path.isin(a, b)).write.parquet(f"{out_dir}/one/report_pdfs.parquet")
+    # made up: one report stays, one is replaced by the content of a third, and a damaged one is new
+    later = pdfs.filter(pdfs.file_path == a).union(pdfs.filter(pdfs.file_path == c).withColumn("file_path", F.lit(b)))
+    damaged = spark.createDataFrame([("new", b"%PDF")], pdfs.schema)
+    later.union(damaged).write.parquet(f"{out_dir}/two/report_pdfs.parquet")
+    first = rj.appendix_tables_publish(spark, f"{out_dir}/one", out_dir=out_dir).collect()
+    second = rj.appendix_tables_publish(spark, f"{out_dir}/two", out_dir=out_dir)
+    parts = versions.current(spark, f"{out_dir}/appendix_tables/rows").parts
+    assert {r.file for r in versions.read(spark, f"{out_dir}/appendix_tables/rows", parts[1:]).collect()} == {b, "new"}
+    whole = rj.appendix_tables_publish(spark, f"{out_dir}/two", out_dir=f"{out_dir}/afresh").collect()
+    assert normalised(second.collect()) == normalised(whole)
+    assert normalised(r for r in first if r.file == a) == normalised(r for r in whole if r.file == a)
+    rj.appendix_tables_publish(spark, f"{out_dir}/two", out_dir=out_dir)  # nothing changed, nothing written
+    assert versions.current(spark, f"{out_dir}/appendix_tables/rows").parts == parts

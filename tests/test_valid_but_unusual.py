@@ -53,11 +53,11 @@ def test_nothing_may_follow_the_root_element():
     assert markup.parse_table(table + "<!-- end -->")[0] is False
 
 
-def test_severity_per_description(spark):
+def test_severity_per_description(spark, out_dir):
     # made-up descriptions; the model below answers with their last word
     said = ["roof 0.125", "roof 0.125", "Roof 0.125", "wall 1.004", "shed unknown", "barn 1", None, None]
     points = spark.createDataFrame([(s, str(i)) for i, s in enumerate(said)], "degree_of_damage string, comments string")
-    found = scoring.score_descriptions(points, lambda prompts: [f" {p.split()[-1]} " for p in prompts]).collect()
+    found = scoring.score_descriptions(points, f"{out_dir}/replies", lambda prompts: [f" {p.split()[-1]} " for p in prompts]).collect()
     assert len(found) == 6
     assert {r.degree_of_damage: r.damage_estimate and str(r.damage_estimate) for r in found} == {
         "roof 0.125": "0.13", "Roof 0.125": "0.13", "wall 1.004": None, "shed unknown": None, "barn 1": "1.00", None: None,
