@@ -21,7 +21,6 @@ from civicprep.llm import (
     secret_scan,
     simhash,
     source_mixing,
-    token_counts,
     vector_search,
     warc,
 )
@@ -97,13 +96,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def token_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Documents and tokens per source, language and tokenizer version, from a rollup that starts with all documents."""
-    rollup = output_path(spark, f"token_rollup_{uuid.uuid4().hex}", out_dir)
-    token_counts.commit(rollup, "documents", token_counts.changes(None, token_counts.count(read_table(spark, data_dir, "documents"))))
-    return token_counts.totals(spark, rollup)
-
-
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many secrets of each unsigned kind every document holds, and where all its secrets stand."""
     found = secret_scan.find(read_table(spark, data_dir, "documents"))

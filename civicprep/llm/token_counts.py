@@ -2,18 +2,22 @@
 
 Totals are sums, so a change is enough to correct them: a new document adds its tokens, a
 deleted one takes them away, a revised count adds the difference. A batch of changes is
-summed per total before it is stored under the batch's id. To deliver a batch again stores
-the same sums in the same place, so it counts once however often it is retried. Everything
+summed per total and stored, and then counts from the moment its id is noted in one small file. A
+batch whose id is known is left alone, so it counts once however often it is delivered. Everything
 runs as built-in column functions.
 """
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicprep.sources import files
+
+TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 KEYS = ("source", "lang", "tokenizer")
 #: What a token is, by tokenizer version.
 TOKENIZERS = {"words-1": r"[^\x20\x09-\x0D]+", "pieces-1": r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"}
@@ -46,15 +50,29 @@ def _sum(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
 
 
+def _committed(spark: SparkSession, rollup: str) -> dict[str, str]:
+    """The data folder of every committed batch; of two deliveries at the same time, one counts."""
+    notes = (name.rpartition(".") for name in files.names(spark, f"{rollup}/batches") if not name.startswith("."))
+    return {batch: part for batch, _, part in notes}
+
+
 def commit(rollup: str, batch: str, signed: DataFrame) -> None:
-    """Store a batch of signed changes in the folder ``rollup``; a batch committed before is replaced by itself.
+    """Add a batch of signed changes to the totals in the folder ``rollup``, unless it was committed before.
 
     Changes are summed on every task before they are shuffled, so a source with a third of
-    all documents sends as few rows as any other.
+    all documents sends as few rows as any other. Without changes the batch is noted all the same. A null source or
+    language is a value of its own.
     """
-    _sum(signed).write.mode("overwrite").parquet(f"{rollup.rstrip('/')}/batch={quote(batch, safe='')}")
+    spark, rollup, name = signed.sparkSession, rollup.rstrip("/"), quote(batch, safe="")
+    if name not in _committed(spark, rollup):
+        part = uuid.uuid4().hex
+        _sum(signed).write.parquet(f"{rollup}/data/{part}")
+        files.write_text(spark, f"{rollup}/batches/{name}.{part}", batch)
 
 
 def totals(spark: SparkSession, rollup: str) -> DataFrame:
     """``source, lang, tokenizer, n_docs, n_tokens`` over all committed batches, without totals that no document is left in."""
-    return _sum(spark.read.parquet(rollup)).filter("n_docs <> 0 or n_tokens <> 0")
+    rollup = rollup.rstrip("/")
+    parts = [f"{rollup}/data/{part}" for part in _committed(spark, rollup).values()]
+    rows = spark.read.schema(TOTALS).parquet(*parts) if parts else spark.createDataFrame([], TOTALS)
+    return _sum(rows).filter("n_docs <> 0 or n_tokens <> 0")
