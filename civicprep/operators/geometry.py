@@ -35,11 +35,10 @@ def flood_zones(records: DataFrame, layer: str = "S_FLD_HAZ_AR") -> DataFrame:
     )
 
 
-def zone_counts(zones: DataFrame) -> DataFrame:
-    z = zones.select(
-        F.get_json_object("raw_metadata", "$.FLD_ZONE").alias("fld_zone"),
-        F.get_json_object("raw_metadata", "$.ZONE_SUBTY").alias("zone_subty"),
-    )
+def zone_counts(records: DataFrame, layer: str = "S_FLD_HAZ_AR") -> DataFrame:
+    """Records of one layer with a shape, counted by zone and subtype."""
+    r = records.filter((F.col("layer") == layer) & F.col("shape").isNotNull())
+    z = r.select(F.col("attributes.FLD_ZONE").alias("fld_zone"), F.col("attributes.ZONE_SUBTY").alias("zone_subty"))
     return z.groupBy("fld_zone", "zone_subty").agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -36,20 +36,18 @@ def _bucket(value: Column | str, n: int) -> Column:
 
 
 def sections(texts: DataFrame) -> DataFrame:
-    """``file_name, section, section_text, terms`` for every section that has terms; sections are numbered from 0."""
-    parts = texts.select("file_name", F.posexplode(F.split("text", HEADING)).alias("section", "section_text"))
-    parts = parts.withColumn("terms", terms(F.col("section_text"))).filter(F.size("terms") > 0)
-    return parts.withColumn("section_text", F.btrim("section_text", F.lit(WHITE)))
+    """``file_name, section, section_text`` for every section of ``texts`` (``file_name, text``), numbered from 0."""
+    return texts.select("file_name", F.posexplode(F.split("text", HEADING)).alias("section", "section_text"))
 
 
-def build(texts: DataFrame, path: str, n_buckets: int = BUCKETS) -> None:
-    """Write the index over ``texts`` (``file_name, text``) into the folder ``path``, replacing an earlier one.
+def build(passages: DataFrame, path: str, n_buckets: int = BUCKETS) -> None:
+    """Write the index over passages (``file_name, section, section_text``) into the folder ``path``, replacing an earlier one.
 
-    A term's occurrences are counted within each section before anything is shuffled. The
-    folder of a very common term is written by several tasks.
+    Passages without terms are left out. A term's occurrences are counted within each passage before anything is
+    shuffled. The folder of a very common term is written by several tasks.
     """
-    spark = texts.sparkSession
-    parts = materialise(sections(texts))
+    parts = passages.withColumn("terms", terms(F.col("section_text"))).filter(F.size("terms") > 0)
+    parts = materialise(parts.withColumn("section_text", F.btrim("section_text", F.lit(WHITE))))
     n_terms = F.size("terms").alias("n_terms")
     counts = parts.select("file_name", "section", n_terms, F.explode("terms").alias("term"))
     counts = counts.groupBy("term", "file_name", "section").agg(F.count("*").alias("n"), F.first("n_terms").alias("n_terms"))
@@ -70,7 +68,7 @@ def question_terms(spark: SparkSession, questions: Sequence[str]) -> DataFrame:
 
 
 def search(spark: SparkSession, path: str, questions: Sequence[str], k: int = 5) -> DataFrame:
-    """``question, rank, file_name, section_text, score``: the ``k`` best sections of the index for every question.
+    """``question, rank, file_name, section, section_text, score``: the ``k`` best sections of the index for every question.
 
     A section scores by the question's terms in it: more for rare terms, for repeated ones and in short sections
     (BM25 with ``k1 = 1.2`` and ``b = 0.75``). Scores are rounded to six decimals; of equal ones the
@@ -78,7 +76,7 @@ def search(spark: SparkSession, path: str, questions: Sequence[str], k: int = 5)
     """
     total = versions.read(spark, f"{path}/totals").first()
     if not total.n_sections:
-        return spark.createDataFrame([], "question string, rank int, file_name string, section_text string, score double")
+        return spark.createDataFrame([], "question string, rank int, file_name string, section int, section_text string, score double")
     # as many rows as the questions have words
     asked = question_terms(spark, questions).withColumn("bucket", _bucket("term", total.n_buckets)).collect()
     wanted = {r.term for r in asked}
@@ -95,4 +93,5 @@ def search(spark: SparkSession, path: str, questions: Sequence[str], k: int = 5)
     top = materialise(top.withColumn("bucket", _bucket("file_name", total.n_buckets)))
     buckets = [r.bucket for r in top.select("bucket").distinct().collect()]
     texts = versions.read(spark, f"{path}/sections", [total.texts]).filter(F.col("bucket").isin(buckets))
-    return texts.join(F.broadcast(top.drop("bucket")), ["file_name", "section"]).select("question", "rank", "file_name", "section_text", "score")
+    return texts.join(F.broadcast(top.drop("bucket")), ["file_name", "section"]).select(
+        "question", "rank", "file_name", "section", "section_text", "score")

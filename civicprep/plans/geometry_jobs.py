@@ -29,7 +29,7 @@ def flood_zone_load(spark: SparkSession, data_dir: str, layer: str = "S_FLD_HAZ_
 
 def flood_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flood-hazard polygons counted by zone and zone subtype."""
-    return geometry.zone_counts(geometry.flood_zones(read_table(spark, data_dir, "flood_shapes")))
+    return geometry.zone_counts(read_table(spark, data_dir, "flood_shapes"))
 
 
 def flood_shape_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.operators import documents, keywords, pdf_tables, search, text_tables
+from civicprep.operators import answers, documents, keywords, pdf_tables, search, text_tables
+from civicprep.operators.replies import Model, model_name
 from civicprep.sources import loads, pdf_pages
 from civicprep.sources.tables import materialise, output_path, read_table, save_table, source_tag
 
@@ -59,7 +60,7 @@ def keyword_index_build(spark: SparkSession, data_dir: str, folder: str = "site_
     """Write the keyword index over the reports' sections and return its folder, for :func:`civicprep.operators.keywords.search`."""
     texts = read_table(spark, data_dir, "report_texts").filter(F.col("file_name").startswith(folder))
     path = output_path(spark, f"report_keywords_{source_tag(data_dir + folder)}", out_dir)
-    keywords.build(texts, path)
+    keywords.build(keywords.sections(texts), path)
     return path
 
 
@@ -70,7 +71,26 @@ def report_keyword_search(spark: SparkSession, data_dir: str, questions=KEYWORD_
     Builds the index first. To put more questions to the same reports, build it once with
     :func:`keyword_index_build` and search there.
     """
-    return keywords.search(spark, keyword_index_build(spark, data_dir, folder, out_dir), questions, k)
+    return keywords.search(spark, keyword_index_build(spark, data_dir, folder, out_dir), questions, k).drop("section")
+
+
+def report_question_answers(spark: SparkSession, data_dir: str, questions=KEYWORD_QUESTIONS, model: Model = answers.quoting_model,
+                            embedder: search.Embedder = search.hashed_term_vectors, folder: str = "site_reports/", k: int = 5,
+                            out_dir: str | None = None) -> DataFrame:
+    """An answer to each question from the site reports, with the passages it cites.
+
+    The passages are the report chunks that rank best by their words and by their vectors together.
+    """
+    index = chunk_index_build(spark, data_dir, embedder, folder, out_dir)
+    chunks = index.select("file_name", F.col("chunk_index").alias("section"), F.col("chunk_text").alias("section_text"))
+    path = output_path(spark, f"chunk_keywords_{source_tag(data_dir + folder)}", out_dir)
+    keywords.build(chunks, path)
+    # either ranking goes deeper than what is kept, so that passages both know can rise
+    by_words = keywords.search(spark, path, questions, 4 * k).withColumnsRenamed({"section": "part", "section_text": "text"})
+    by_vector = search.search(index, search.questions_frame(spark, list(dict.fromkeys(questions))), embedder, 4 * k)
+    by_vector = by_vector.withColumnsRenamed({"chunk_index": "part", "chunk_text": "text"})
+    kept = output_path(spark, f"model_replies/{model_name(model)}", out_dir)
+    return answers.answer(answers.fused([by_words, by_vector], k), kept, model)
 
 
 def _tables(words: DataFrame, pages: tuple[int, int] | None) -> tuple[DataFrame, DataFrame]:

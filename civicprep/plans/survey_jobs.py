@@ -251,6 +251,28 @@ WHERE regexp_full_match(p.geo_id, 'geoId/([0-9]{5}|[0-9]{11})')
 """
 
 
+def survey_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly survey series without gaps between their known years."""
+    return survey.series_filled(_facts(spark, data_dir))
+
+
+SURVEY_SERIES_FILLED_SQL = """
+WITH known AS (
+  SELECT geo_id, variable, year(date) AS y, MAX(value) AS v FROM survey_facts
+  WHERE value IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+), spans AS (SELECT geo_id, variable, MIN(y) AS a, MAX(y) AS b FROM known GROUP BY ALL),
+years AS (SELECT geo_id, variable, unnest(generate_series(a, b)) AS year FROM spans),
+around AS (
+  SELECT s.geo_id, s.variable, s.year, arg_max(k.y, k.y) FILTER (k.y <= s.year) AS y0, arg_max(k.v, k.y) FILTER (k.y <= s.year) AS v0,
+         arg_min(k.y, k.y) FILTER (k.y >= s.year) AS y1, arg_min(k.v, k.y) FILTER (k.y >= s.year) AS v1
+  FROM years s JOIN known k ON k.geo_id IS NOT DISTINCT FROM s.geo_id AND k.variable IS NOT DISTINCT FROM s.variable GROUP BY ALL
+)
+SELECT geo_id, variable, year::INTEGER AS year, CASE WHEN y0 = year THEN v0 ELSE v0 + (v1 - v0) * (year - y0) / (y1 - y0) END AS value,
+       y0 <> year AS filled
+FROM around
+"""
+
+
 def geography_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the geography tables whole, replacing earlier copies, and report copy sizes."""
     counts = []

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicprep.functions.casefold import fold
-from civicprep.operators import geography, keywords
+from civicprep.operators import answers, geography, keywords
 from civicprep.plans import report_jobs as rj
 
 
@@ -50,19 +50,19 @@ def test_ranking_equals_a_scan_of_all_sections(spark, request, which, out_dir):
 def test_small_reports(spark, out_dir):
     # reports made up for the test: no heading, seven signs, ties, other letter case, nothing to find
     texts = [("b", "Creek creek\n# One CREEK\n####### not a heading\n## Zwei\nStraße 12"), ("a", "creek\n#x creek"), ("c", "# \n#\n"), ("d", "")]
-    keywords.build(spark.createDataFrame(texts, "file_name string, text string"), f"{out_dir}/index", 4)
+    keywords.build(keywords.sections(spark.createDataFrame(texts, "file_name string, text string")), f"{out_dir}/index", 4)
     questions = ["Creek", "12 straße", "none", "", "Creek", "creek CREEK a"]
     _assert_same(keywords.search(spark, f"{out_dir}/index", questions, 2), _ranked(texts, questions, 2))
 
 
 def test_index_of_no_reports(spark, out_dir):
-    keywords.build(spark.createDataFrame([], "file_name string, text string"), f"{out_dir}/index")
+    keywords.build(keywords.sections(spark.createDataFrame([], "file_name string, text string")), f"{out_dir}/index")
     assert keywords.search(spark, f"{out_dir}/index", ["creek"]).collect() == []
 
 
 def test_a_question_reads_only_the_lists_of_its_terms(spark, out_dir):
     texts = [(f"f{i}", f"word{i} common") for i in range(50)]
-    keywords.build(spark.createDataFrame(texts, "file_name string, text string"), f"{out_dir}/index", 8)
+    keywords.build(keywords.sections(spark.createDataFrame(texts, "file_name string, text string")), f"{out_dir}/index", 8)
     total = keywords.versions.read(spark, f"{out_dir}/index/totals").first()
     postings = keywords.versions.read(spark, f"{out_dir}/index/postings", [total.postings])
     one = postings.filter("term = 'word7'").first()
@@ -78,3 +78,17 @@ def test_names_are_found_whatever_their_letter_case(spark):
     assert found("gross") == ["Groſs Lake"] and found("Μ-TOWN") == ["µ-town"] and found("STRAẞE") == ["Straße"]
     assert found("i") == [] and found("ας") == ["ΑΣ"] and found("%_") == ["50%_x"] and len(found("")) == 7
     assert spark.range(1).select(fold(F.lit("K"))).first()[0] == "k"
+
+
+def test_answers_cite_passages_that_words_and_vectors_find(spark, sf001, out_dir):
+    found = {r.question: r for r in rj.report_question_answers(spark, sf001, out_dir=out_dir).collect()}
+    assert set(found) == set(rj.KEYWORD_QUESTIONS)
+    for question, row in found.items():
+        assert row.error is None and len(row.citations) == 1
+        assert row.answer.rsplit(" [", 1)[0] in row.citations[0].text and set(_terms(question)) & set(_terms(row.answer))
+
+
+def test_fused_ranking(spark):
+    rank = lambda *names: spark.createDataFrame([("q", i, n, 0, n) for i, n in enumerate(names, 1)], "question string, rank int, file_name string, part int, text string")
+    best = answers.fused([rank("a", "b", "c"), rank("d", "c", "b")], 3).orderBy("rank").collect()
+    assert [r.file_name for r in best] == ["b", "c", "a"]

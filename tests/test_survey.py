@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     (sj.place_search, sj.PLACE_SEARCH_SQL),
+    (sj.survey_series_filled, sj.SURVEY_SERIES_FILLED_SQL),
     (sj.employment_rate_by_year, sj.EMPLOYMENT_RATE_BY_YEAR_SQL),
     (sj.race_population_by_year, sj.RACE_POPULATION_BY_YEAR_SQL),
     (sj.survey_label_parts, sj.SURVEY_LABEL_PARTS_SQL),
