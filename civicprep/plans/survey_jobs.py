@@ -11,16 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.operators import geography, survey
-from civicprep.sources.tables import read_table, save_table
+from civicprep.operators import geography, names, survey
+from civicprep.sources.tables import output_path, read_table, save_table, source_tag
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_facts")
 
 
+def place_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Write the index of place names and return its folder, for many searches with :func:`civicprep.operators.names.search`."""
+    path = output_path(spark, f"place_names_{source_tag(data_dir)}", out_dir)
+    names.build(read_table(spark, data_dir, "geo_places"), path)
+    return path
+
+
 def place_search(spark: SparkSession, data_dir: str, q: str = "ashford") -> DataFrame:
-    """Places whose name contains ``q``, ignoring case."""
+    """Places whose name contains ``q``, ignoring case, from one pass over all names."""
     return geography.place_search(read_table(spark, data_dir, "geo_places"), q)
 
 
