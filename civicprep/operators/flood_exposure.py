@@ -70,7 +70,8 @@ def near_boxes(a: DataFrame, b: DataFrame, cell: float = CELL) -> DataFrame:
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
-def _box_of(rings: Column) -> list[Column]:
+def box_of(rings: Column) -> list[Column]:
+    """The extremes of all positions in ``rings``, named as in ``BOX``."""
     xs, ys = F.transform(F.flatten(rings), lambda p: F.get(p, 0)), F.transform(F.flatten(rings), lambda p: F.get(p, 1))
     return [F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"), F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y")]
 
@@ -94,7 +95,7 @@ def buildings_in_zones(buildings: DataFrame, records: DataFrame, layer: str = "S
                                      building_rings(F.col("geometry_data")).alias("rings")))
     shapes = b.filter(F.col("rings").isNotNull()).select("building", "rings").dropDuplicates(["building"])
     areas = materialise(hazard_areas(records, layer))
-    near = near_boxes(shapes.select(F.col("building").alias("id"), *_box_of(F.col("rings"))), areas.select("id", *BOX).dropDuplicates(["id"]), cell)
+    near = near_boxes(shapes.select(F.col("building").alias("id"), *box_of(F.col("rings"))), areas.select("id", *BOX).dropDuplicates(["id"]), cell)
     pairs = near.select(F.col("a").alias("building"), F.col("b").alias("id")).join(shapes, "building")
     pairs = pairs.join(areas.select("id", "shape").dropDuplicates(["id"]), "id")
     met = pairs.filter(_meet("rings", "shape")).select("building", "id")
@@ -114,7 +115,7 @@ def buildings_in_outlines(buildings: DataFrame, outlines: DataFrame, cell: float
     shapes = materialise(buildings.select(ids.alias("id"), building_rings(F.col("geometry_data")).alias("rings"))
                          .filter("rings is not null").dropDuplicates(["id"]))
     places = materialise(outlines.select(F.sha2(F.to_json("rings"), 256).alias("id"), "rings").dropDuplicates(["id"]))
-    boxes = [f.select("id", *_box_of(F.col("rings"))).filter("min_x is not null") for f in (shapes, places)]
+    boxes = [f.select("id", *box_of(F.col("rings"))).filter("min_x is not null") for f in (shapes, places)]
     near = near_boxes(*boxes, cell).join(shapes.select(F.col("id").alias("a"), F.col("rings").alias("mine")), "a")
     near = near.join(places.select(F.col("id").alias("b"), "rings"), "b")
     met = near.filter(_rings_meet("mine", "rings")).select("a").distinct()
@@ -159,7 +160,7 @@ def hazard_shares(outlines: DataFrame, records: DataFrame, layer: str = "S_FLD_H
     under several hazard areas counts once. Places that enclose no land are left out.
     """
     outlines = materialise(outlines.withColumn("id", F.sha2(F.to_json("rings"), 256)).dropDuplicates(["geo_id", "id"])
-                           .select("geo_id", "id", "rings", *_box_of(F.col("rings"))).filter("min_x is not null"))
+                           .select("geo_id", "id", "rings", *box_of(F.col("rings"))).filter("min_x is not null"))
     areas = materialise(hazard_areas(records, layer).filter("hazard").groupBy("id").agg(
         F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in ("shape", *BOX))))
     boxes = outlines.select("id", "rings", *BOX).dropDuplicates(["id"])

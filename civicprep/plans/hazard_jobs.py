@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.operators import geometry
-from civicprep.plans import geometry_jobs, landed_jobs, storm_jobs
+from civicprep.operators import geometry, proximity
+from civicprep.plans import feature_jobs, geometry_jobs, landed_jobs, storm_jobs
 from civicprep.sources.tables import read_table
 
 
@@ -41,3 +41,16 @@ def tract_hazard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         geometry.tests_by_tract(tests, shapes),
         storm_jobs.storm_damage_by_tract(spark, data_dir).select("geo_id", "n_points", "max_rating"),
     )
+
+
+def damage_estimate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each surveyed storm damage point beside the estimate for the building nearest to it, to judge the estimates."""
+    points = storm_jobs.located_points(spark, data_dir).filter("location is not null").selectExpr(
+        "item_number", "ef_rating", "degree_of_damage", "px as lon", "py as lat")
+    buildings = proximity.building_positions(feature_jobs.damage_records(spark, data_dir))
+    return proximity.nearest_buildings(points, buildings).drop("lon", "lat")
+
+
+def damaged_building_areas(spark: SparkSession, data_dir: str, distance: float = 1000.0) -> DataFrame:
+    """Groups of damaged buildings at most ``distance`` metres from one another, to find the hardest-hit pockets."""
+    return proximity.damage_areas(proximity.building_positions(feature_jobs.damage_records(spark, data_dir)), distance)
