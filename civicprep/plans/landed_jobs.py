@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicprep.operators import exposure
+from civicprep.sources import csv_tables
 from civicprep.sources import landed_csv as lc
 from civicprep.sources.tables import read_table, save_table, with_comments
 
@@ -96,6 +97,12 @@ def needs_totals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.needs_totals(_rows(spark, data_dir, lc.NEEDS), lc.NEED_COLUMNS)
 
 
+def landed_csv_autoload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every landed CSV file into typed tables, one per distinct header, and describe their columns."""
+    return csv_tables.load_all(_lines(spark, data_dir), out_dir).columns.drop("table_id").select(
+        "first_file", "position", "column_name", "column_type", "n_rows", "n_values", "n_numbers", "n_distinct")
+
+
 def landed_file_listing(spark: SparkSession, data_dir: str, pattern: str = ".*") -> DataFrame:
     """Landed files matching a path pattern, with line counts and header."""
     return exposure.file_listing(_lines(spark, data_dir), pattern)
