@@ -84,7 +84,7 @@ def nearest_buildings(points: DataFrame, buildings: DataFrame) -> DataFrame:
     """
     last = lambda c: (F.col(c).isNull().alias(f"no_{c}"), F.col(c))
     sites = buildings.groupBy("lon", "lat").agg(F.min(F.struct(*last("fid"), *last("damage_pct_0m"))).alias("building"))
-    sites = materialise(_in_space(sites))
+    sites, points = materialise(_in_space(sites)), materialise(points)
     spots = _in_space(points.select("lon", "lat").filter("lon is not null and lat is not null").distinct())
     spots = materialise(spots.select("lon", "lat", F.struct(*AXES).alias("at")))
     octants = F.array(*(F.struct(*(F.lit(i).cast("long").alias(c) for c, i in zip(AXES, cell))) for cell in product((-1, 0), repeat=3)))
