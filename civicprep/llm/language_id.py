@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 UNDETERMINED = "und"
 BLOCK = 256
 _SLICE = 1 << 20
+#: Codes that letters without a code of their own are written with, two for each letter.
+DIGITS = 64
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -80,31 +82,39 @@ def _code_points(text: str) -> np.ndarray:
 class Languages:
     """Parsing tables for labelled texts, one for each language.
 
-    The ``letters`` commonest letters of all texts have codes of their own, and the others share
+    The ``letters`` commonest letters of all texts have codes of their own. The next ``DIGITS ** 2``, as
+    large scripts have them, are written as pairs of further codes. Letters in no labelled text share
     one. All characters that are not letters count as one space.
     """
 
-    def __init__(self, texts: dict[str, str], letters: int = 250):
+    def __init__(self, texts: dict[str, str], letters: int = 180):
         self.names = sorted(texts)
         seen = Counter()
         points = {}
         for name, text in texts.items():
             points[name] = _letters()[_code_points(unicodedata.normalize("NFC", text))]
             seen.update(points[name][points[name] > 0].tolist())
-        chosen = [c for c, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:letters]]
+        ranked = [c for c, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))]
+        chosen, rare = ranked[:letters], ranked[letters : letters + DIGITS**2]
         #: 0 is a space, 1 any other letter, and the last code marks the end of a text
-        self.end = len(chosen) + 2
+        self.end = len(chosen) + 2 + (DIGITS if rare else 0)
         codes = np.where(_letters() > 0, 1, 0).astype(np.uint8)
-        for i, c in enumerate(chosen):
-            codes[c] = i + 2
-        self.codes = codes[np.where(_letters() > 0, _letters(), 0)]
-        self.tables = [self._table(self._squeeze(codes[points[name]])) for name in self.names]
+        second = np.zeros(len(codes), np.uint8)
+        codes[chosen] = np.arange(len(chosen)) + 2
+        codes[rare], second[rare] = (x + len(chosen) + 2 for x in np.divmod(np.arange(len(rare)), DIGITS))
+        self.codes = codes[_letters()]
+        self.second = second[_letters()] if rare else None
+        self.tables = [self._table(self._encode(points[name])) for name in self.names]
         self.weights = np.array([math.log2(2 + len(texts[name])) for name in self.names])
 
-    @staticmethod
-    def _squeeze(codes: np.ndarray) -> np.ndarray:
-        """Drop spaces that follow a space."""
-        return codes[(codes != 0) | np.r_[True, codes[:-1] != 0]]
+    def _encode(self, points: np.ndarray) -> np.ndarray:
+        """Codes of a text's characters, without spaces that follow a space."""
+        codes = self.codes[points]
+        kept = (codes != 0) | np.r_[True, codes[:-1] != 0]
+        if self.second is None:
+            return codes[kept]
+        pairs = np.stack([codes[kept], self.second[points[kept]]], axis=1)
+        return pairs[np.stack([np.full(len(pairs), True), pairs[:, 1] > 0], axis=1)]
 
     def _table(self, known: np.ndarray) -> np.ndarray:
         """By state and code: four times the next row's start, plus the number of phrases that end on the way."""
@@ -123,9 +133,9 @@ class Languages:
         return table.ravel().astype(np.int32 if 4 * table.size < 1 << 31 else np.int64)
 
     def phrases(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the phrases it needs in each language, and its number of letters.
+        """Per text, the phrases it needs in each language, and the number of codes of its letters.
 
-        Texts are parsed in blocks of ``BLOCK`` characters, so a phrase also ends where a block does.
+        Texts are parsed in blocks of ``BLOCK`` codes, so a phrase also ends where a block does.
         """
         counts, letters = np.zeros((len(texts), len(self.names)), np.int64), np.zeros(len(texts), np.int64)
         blocks: list[np.ndarray] = []
@@ -133,7 +143,7 @@ class Languages:
         held = 0
         for i, text in enumerate(texts):
             for at in range(0, len(text or ""), _SLICE):
-                codes = self._squeeze(self.codes[_code_points(unicodedata.normalize("NFC", text[at : at + _SLICE]))])
+                codes = self._encode(_code_points(unicodedata.normalize("NFC", text[at : at + _SLICE])))
                 letters[i] += np.count_nonzero(codes)
                 n = -(-len(codes) // BLOCK)
                 padded = np.full(n * BLOCK, self.end, np.uint8)
@@ -178,13 +188,16 @@ class Languages:
 def labelled_sample(docs: DataFrame, training: Column, id_col: str, text_col: str, lang_col: str, pieces: int, piece_chars: int) -> dict[str, str]:
     """Up to ``pieces`` pieces of ``piece_chars`` characters per language, from documents that a hash of the id picks.
 
+    A piece starts at a place that the hash picks too, so that common openings are not all that is learned.
     Each task first reduces its rows to one piece per language and hash bucket, so what
     reaches the driver is bounded by the number of languages, not of documents.
     """
+    places = F.greatest(F.length(docs[text_col]) - piece_chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64(docs[id_col], F.lit("place")), places).cast("int") + 1
     rows = docs.filter(training & docs[lang_col].isNotNull() & docs[text_col].rlike(r"\p{L}")).select(
         docs[lang_col].cast("string").alias("lang"),
         F.xxhash64(docs[id_col], F.lit("language")).alias("h"),
-        F.substring(docs[text_col], 1, piece_chars).alias("piece"),
+        F.substring(docs[text_col], start, F.lit(piece_chars)).alias("piece"),
     )
     chosen = rows.groupBy("lang", F.pmod("h", F.lit(pieces)).alias("bucket")).agg(F.min(F.struct("h", "piece")).alias("one"))
     texts: dict[str, list[str]] = {}

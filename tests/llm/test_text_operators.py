@@ -171,6 +171,41 @@ def test_suffix_automaton_reads_all_substrings():
     assert all(reads(text[i:j]) for i in range(8) for j in range(i, 9)) and not reads([2, 1, 1]) and not reads([3, 2])
 
 
+def test_phrases_equal_a_plain_longest_match(texts):
+    rand = random.Random(5)  # made-up languages
+    big = [chr(0x4E00 + i) for i in range(150)]
+    known = {"x": " ".join(t for t in texts[5:20] if t), "big": "".join(rand.choice(big) for _ in range(3000)), "y": "béta ZETA, d#d gamma"}
+    plain = lambda t: re.sub(" +", " ", "".join(c.lower() if c.isalpha() else " " for c in t))
+
+    def needed(text, source):
+        n = at = 0
+        while at < len(text):
+            size = 1
+            while at + size < len(text) and text[at : at + size + 1] in source:
+                size += 1
+            n, at = n + 1, at + size
+        return n
+
+    model = language_id.Languages(known)
+    tried = [t for t in texts if t] + ["".join(rand.choice(big) for _ in range(200)), "Ωmega beta", known["big"][50:90]]
+    counts, letters = model.phrases(tried)
+    for text, found, n in zip(tried, counts, letters):
+        text = plain(text)
+        blocks = [text[i : i + language_id.BLOCK] for i in range(0, len(text), language_id.BLOCK)]
+        assert n == len(text.replace(" ", ""))
+        assert found.tolist() == [sum(needed(b, plain(known[name])) for b in blocks) for name in model.names]
+
+
+def test_languages_of_a_large_script_differ(spark):
+    # made-up languages: every word has letters that the other one lacks
+    rand = random.Random(6)
+    words = {lang: ["".join(chr(first + rand.randrange(900)) for _ in range(3)) for _ in range(300)] for lang, first in (("aa", 0x4E00), ("bb", 0x5200))}
+    rows = [(i, " ".join(rand.choice(words[lang]) for _ in range(80)), lang) for i in range(120) for lang in [("aa", "bb")[i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(docs, F.col("doc_id") % 3 > 0).join(docs, "doc_id")
+    assert found.filter("lang <> lang_pred").isEmpty()
+
+
 def test_mix_meets_the_targets(spark):
     rows = [(i, "one two three four five " * (1 + i % 4), "en" if i % 3 else "de", f"s{(i * i) % 5}") for i in range(900)]
     docs = spark.createDataFrame([*rows, (900, None, None, None), (901, "", "en", "s1")], "doc_id int, text string, lang string, source string")
