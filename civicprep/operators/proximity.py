@@ -13,6 +13,7 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civicprep.operators.components import connected_components
 from civicprep.operators.flood_exposure import box_of, building_rings
@@ -20,8 +21,12 @@ from civicprep.sources.tables import materialise
 
 EARTH_M = 6_371_000.0
 AXES = ("x", "y", "z")
-#: Sides of nested search cells in metres. Eight cells of the largest hold the earth.
-SIDES = tuple(2.0**k for k in (23, 20, 17, 14, 11, 8, 5))
+#: Sides of nested search cells in metres. One cell of the largest holds the earth, and each side is half of the one before.
+SIDES = tuple(2.0**k for k in range(24, 4, -1))
+#: Down to this level there are few search cells, even with buildings all over the earth.
+COARSE = 7
+#: Buildings in a search cell that are compared one by one; fuller cells are divided first.
+FEW_SITES = 50
 #: Pairs of positions in two cells that are compared one by one; fuller cells are divided first.
 FEW_PAIRS = 1_000
 
@@ -52,10 +57,10 @@ def _cell(side: float) -> Column:
     return F.struct(*(F.floor(F.col(c) / side).alias(c) for c in AXES))
 
 
-def _boxes(positions: DataFrame, side: float, *keys: Column) -> DataFrame:
+def _boxes(positions: DataFrame, side: float) -> DataFrame:
     """``cell, n, low, high`` of every cell with positions: their number and the box around them."""
     corner = lambda f: F.struct(*(f(c).alias(c) for c in AXES))
-    return positions.groupBy(_cell(side).alias("cell"), *keys).agg(F.count("*").alias("n"), corner(F.min).alias("low"), corner(F.max).alias("high"))
+    return positions.groupBy(_cell(side).alias("cell")).agg(F.count("*").alias("n"), corner(F.min).alias("low"), corner(F.max).alias("high"))
 
 
 def _squares(*sides: Column) -> Column:
@@ -72,6 +77,21 @@ def _greatest_square(low: Column, high: Column, other_low: Column, other_high: C
     return _squares(*(F.greatest(high[c] - other_low[c], other_high[c] - low[c]) for c in AXES))
 
 
+def _search_cell(level: Column, side: Column, *corner: Column) -> Column:
+    return F.struct(level.cast("int").alias("level"), *(F.floor((v + SIDES[1]) / side).cast("int").alias(c) for c, v in zip(AXES, corner)))
+
+
+def _search_cells() -> Column:
+    """The cells of every size in which a position lies."""
+    return F.array(*(_search_cell(F.lit(i), F.lit(side), *map(F.col, AXES)) for i, side in enumerate(SIDES)))
+
+
+def _in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """``rows`` joined to their ``cell``. Many rows share a large cell, so the few large ones are sent to every task."""
+    large = F.col("cell.level") <= COARSE
+    return rows.filter(large).join(F.broadcast(cells.filter(large)), "cell").unionByName(rows.filter(~large).join(cells.filter(~large), "cell"))
+
+
 def nearest_buildings(points: DataFrame, buildings: DataFrame) -> DataFrame:
     """``points`` with ``fid``, ``damage_pct_0m`` and ``distance_m`` of the nearest building, however far it is.
 
@@ -79,30 +99,50 @@ def nearest_buildings(points: DataFrame, buildings: DataFrame) -> DataFrame:
     buildings (to a micrometre) the lowest ``fid`` counts, then the lowest ``damage_pct_0m``, nulls last. Every
     point stays once; without a position or any building, the three columns are null.
 
-    The search goes down through nested cells. At each size a point keeps only cells that may hold
-    a building as near as the farthest one of its best cell, so it meets few buildings, near or far.
+    The smallest cell that a point shares with a building tells how far the nearest one can be. Only the few cells
+    within that distance are searched. Those with many buildings are divided, and the parts that are too far are left out.
     """
     last = lambda c: (F.col(c).isNull().alias(f"no_{c}"), F.col(c))
     sites = buildings.groupBy("lon", "lat").agg(F.min(F.struct(*last("fid"), *last("damage_pct_0m"))).alias("building"))
     sites, points = materialise(_in_space(sites)), materialise(points)
-    spots = _in_space(points.select("lon", "lat").filter("lon is not null and lat is not null").distinct())
-    spots = materialise(spots.select("lon", "lat", F.struct(*AXES).alias("at")))
-    octants = F.array(*(F.struct(*(F.lit(i).cast("long").alias(c) for c, i in zip(AXES, cell))) for cell in product((-1, 0), repeat=3)))
-    open_ = spots.withColumn("within", F.explode(octants))
-    for outer, side in zip((SIDES[0], *SIDES), SIDES):
-        cells = _boxes(sites, side, _cell(outer).alias("within"))
-        if side >= SIDES[1]:  # at most 14 cells of this size along each axis
-            cells = F.broadcast(cells)
-        at = F.col("at")
-        met = open_.join(cells, "within").select(
-            "lon", "lat", "at", F.col("cell").alias("within"),
-            _least_square(at, at, F.col("low"), F.col("high")).alias("least"), _greatest_square(at, at, F.col("low"), F.col("high")).alias("greatest"))
-        bounds = met.selectExpr("*", "min(greatest) over (partition by lon, lat) as bound")
-        # the margin keeps buildings that are equally near but for rounding
-        open_ = bounds.filter("least <= bound * (1 + 1e-9) + 1e-3").select("lon", "lat", "at", "within")
-    there = sites.select(_cell(SIDES[-1]).alias("within"), F.col("lon").alias("to_lon"), F.col("lat").alias("to_lat"), "building")
+    corner = lambda f: F.struct(*(f(c).alias(c) for c in AXES))
+    placed = sites.withColumn("cell", F.explode(_search_cells()))
+    cells = materialise(placed.groupBy("cell").agg(F.count("*").alias("n"), corner(F.min).alias("low"), corner(F.max).alias("high")))
+    settled = (F.col("n") <= FEW_SITES) | (F.col("cell.level") == len(SIDES) - 1)
+
+    spots = points.select("lon", "lat").filter("lon is not null and lat is not null").distinct()
+    at, low, high = F.struct(*AXES), F.col("low"), F.col("high")
+    # positions in space are worked out again after each shuffle, to move less
+    shared = _in_space(_in_cells(_in_space(spots).select("lon", "lat", F.explode(_search_cells()).alias("cell")), cells))
+    near = _in_space(shared.select("lon", "lat", _greatest_square(at, at, low, high).alias("bound")).groupBy("lon", "lat").agg(F.min("bound").alias("bound")))
+    # the margin keeps buildings that are equally near but for rounding
+    within = F.col("bound") * (1 + 1e-9) + 1e-3
+    # at a side of twice the distance or more, at most two cells along each axis are within it
+    near = near.withColumn("reach", F.sqrt(within)).withColumn(
+        "level", F.greatest(F.lit(0), F.least(F.lit(len(SIDES) - 1), F.floor(F.log2(SIDES[1] / F.col("reach"))))))
+    side = SIDES[0] / F.pow(F.lit(2.0), F.col("level"))
+    ends = [_search_cell(F.col("level"), side, *(F.col(c) + sign * F.col("reach") for c in AXES)) for sign in (-1, 1)]
+    open_ = near.select("lon", "lat", "bound", ends[0].alias("first"), ends[1].alias("last"))
+    for c in AXES:
+        open_ = open_.withColumn(f"c{c}", F.explode(F.sequence(f"first.{c}", f"last.{c}")))
+    open_ = open_.select("lon", "lat", "bound", F.struct("first.level", *(F.col(f"c{c}").alias(c) for c in AXES)).alias("cell"))
+
+    kept = []
+    while True:
+        met = _in_space(_in_cells(open_, cells)).withColumn("least", _least_square(at, at, low, high)).filter(F.col("least") <= within)
+        met = met.select("lon", "lat", "bound", "cell", "n", "least", _greatest_square(at, at, low, high).alias("greatest"))
+        met = met.withColumn("bound", F.least("bound", F.min("greatest").over(Window.partitionBy("lon", "lat"))))
+        met = materialise(met.filter(F.col("least") <= within).select("lon", "lat", "bound", "cell", "n"))
+        kept.append(met.filter(settled).select("lon", "lat", "cell"))
+        many = met.filter(~settled)
+        if many.isEmpty():
+            break
+        parts = (F.struct((F.col("cell.level") + 1).alias("level"), *((F.col("cell")[c] * 2 + i).alias(c) for c, i in zip(AXES, o))) for o in product((0, 1), repeat=3))
+        open_ = many.select("lon", "lat", "bound", F.explode(F.array(*parts)).alias("cell"))
+
+    there = _in_cells(placed.select("cell", F.col("lon").alias("to_lon"), F.col("lat").alias("to_lat"), "building"), cells.filter(settled).select("cell"))
     distance = ground_distance(F.col("lon"), F.col("lat"), F.col("to_lon"), F.col("to_lat"))
-    found = open_.join(there, "within").withColumn("distance_m", distance).groupBy("lon", "lat").agg(
+    found = reduce(DataFrame.union, kept).join(there, "cell").withColumn("distance_m", distance).groupBy("lon", "lat").agg(
         F.min(F.struct(F.round("distance_m", 6).alias("rank"), "building", "distance_m")).alias("best"))
     return points.join(found, ["lon", "lat"], "left").select(
         *(points[c] for c in points.columns if c not in ("lon", "lat")), "lon", "lat", "best.building.fid", "best.building.damage_pct_0m", "best.distance_m")

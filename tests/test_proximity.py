@@ -100,3 +100,24 @@ def test_jobs_on_landed_tables(spark, request, which):
         assert (r.fid, r.damage_pct_0m, r.distance_m) == _nearest(at[r.item_number], buildings)
     got = hazard_jobs.damaged_building_areas(spark, data_dir).collect()
     assert sorted(map(tuple, got), key=lambda r: r[0]) == _areas(buildings, 1000.0)
+
+
+def _rows_made(plan):
+    """The most rows that any step of a finished plan put out."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_made(plan.executedPlan())
+    below = [plan.plan()] if kind.endswith("QueryStageExec") else [plan.children().apply(i) for i in range(plan.children().size())]
+    made = plan.metrics().get("numOutputRows")
+    return max([made.get().value() if made.isDefined() else 0, *map(_rows_made, below)])
+
+
+def test_search_among_dense_buildings_meets_few_of_them(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "materialise", lambda df: df)  # keeps all steps in one plan
+    r = random.Random(4)
+    buildings = [(i, 1, None, r.uniform(10, 10.1), r.uniform(45, 45.1)) for i in range(20_000)]
+    points = [(r.uniform(10, 10.1), r.uniform(45, 45.1)) for _ in range(1000)]
+    found = proximity.nearest_buildings(spark.createDataFrame(points, "lon double, lat double"), spark.createDataFrame(buildings, BUILDINGS))
+    plan = found._jdf.queryExecution().executedPlan()
+    found._jdf.queryExecution().toRdd().count()
+    assert _rows_made(plan) <= len(proximity.SIDES) * (len(points) + len(buildings))
