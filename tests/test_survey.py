@@ -99,3 +99,16 @@ def test_pivot_takes_any_number_of_variables(spark, out_dir):
         assert sj.survey_pivot_wide(spark, f"{out_dir}/none").columns == ["geo_id", "date"]
     finally:
         spark.conf.unset("spark.sql.pivotMaxValues")
+
+
+def test_pivot_deals_facts_by_key_before_summing(spark, monkeypatch):
+    from civicprep.operators import survey
+    facts = spark.range(1000).selectExpr(
+        "concat('g', id % 100) geo_id", "concat('v', id % 7) variable", "make_date(2010 + int(id % 2), 12, 31) date", "double(id) value")
+    # a task that sums before facts are dealt would hold a wide row for every place
+    before_dealing = survey.pivot_wide(facts)._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in before_dealing
+    monkeypatch.setattr(survey, "VALUES_PER_TASK", 70)
+    wide = survey.pivot_wide(facts)
+    assert wide.rdd.getNumPartitions() > 5
+    assert wide.count() == 100
