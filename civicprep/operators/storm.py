@@ -46,7 +46,8 @@ def feature_rows(files: DataFrame) -> DataFrame:
     by adding their position to their file's offset, with no global sort of
     the feature rows.
     """
-    docs = files.select("file_path", F.try_parse_json("body").alias("doc"))
+    # few rows hold much text: deal them to all tasks before they are parsed
+    docs = files.select("file_path", "body").repartition("file_path").select("file_path", F.try_parse_json("body").alias("doc"))
     feats = docs.select(
         "file_path", F.posexplode(F.try_variant_get("doc", "$.features", "array<variant>")).alias("pos", "feature")
     )

@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from civicprep.operators import features, storm
 from civicprep.plans import hazard_jobs, landed_jobs
 
 
@@ -18,3 +21,15 @@ def test_no_tract_is_lost_or_repeated(spark, sf001):
     tracts = [r.geo_id for r in landed_jobs.tract_profile(spark, sf001).collect()]
     assert sorted(r.geo_id for r in rows) == sorted(tracts)
     assert any(r.n_radon_tests for r in rows)
+
+
+def test_documents_stored_together_are_parsed_by_several_tasks(spark):
+    body = '{"features": [{"attributes": {}}]}'
+    files = spark.range(40).selectExpr("'radon_tests' service", "concat('f', id) file_path", "id page_no", "timestamp'2024-01-01' fetched_at", f"'{body}' body").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few bytes would be one task's again
+    try:
+        for rows in (features.feature_records(files), storm.feature_rows(files)):
+            tasks = rows.groupBy(F.spark_partition_id().alias("task")).count().collect()
+            assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 40
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
