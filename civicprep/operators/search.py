@@ -32,6 +32,7 @@ Embedder = Callable[[list[str]], np.ndarray]
 
 TOKEN_RE = re.compile(r"\w+")
 BLOCK = 10_000  # questions scored in one pass over the index
+TEXTS = 1_000  # texts embedded at once, so that a task holds few vectors
 
 
 def hashed_term_vectors(texts: list[str], dim: int = 256) -> np.ndarray:
@@ -51,12 +52,10 @@ def embed(df: DataFrame, text_col: str, embedder: Embedder = hashed_term_vectors
 
     def run(batches):
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            vecs = np.asarray(embedder(pdf[text_col].fillna("").tolist()), dtype=np.float32)
-            pdf = pdf.copy()
-            pdf[out_col] = list(vecs)
-            yield pdf
+            for start in range(0, len(pdf), TEXTS):
+                part = pdf.iloc[start:start + TEXTS].copy()
+                part[out_col] = list(np.asarray(embedder(part[text_col].fillna("").tolist()), dtype=np.float32))
+                yield part
 
     return df.mapInPandas(run, schema)
 

@@ -161,3 +161,13 @@ def test_chunking_holds_few_texts_at_once(spark):
     assert [(r.file_name, r.chunk_text) for r in chunks.collect()] == [("a", "one two")]
     # Arrow batches hold thousands of texts, however long
     assert "ArrowEvalPython" not in chunks._jdf.queryExecution().executedPlan().toString()
+
+
+def test_embedder_gets_few_texts_at_once(spark):
+    def lengths(texts):
+        assert len(texts) <= 1000
+        return np.array([[len(t)] for t in texts])
+
+    texts = spark.range(2500).selectExpr("id", "repeat('a', int(id % 9)) text").coalesce(1)
+    got = search.embed(texts, "text", lengths).collect()
+    assert sorted((r.id, r.vector[0]) for r in got) == [(i, i % 9) for i in range(2500)]
